@@ -112,18 +112,21 @@ def category_dictionary(df: DataFrame, columns: list[str] | None = None, measure
 
 def encode_categories(df: DataFrame, key_cols: list[str], columns: list[str] | None = None,
                       measures: list[str] | None = None, with_min_max: bool = False,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, dictionary_source: DataFrame | None = None) -> DataFrame:
     """Replace each category by its code and add ``{cat}_freq`` and the group
     statistics ``{measure}_{cat}_{stat}``.
 
     Rows are identified by ``key_cols`` (nulls allowed, matched null-safe).
     The work is one unpivot, one join with the dictionary and one pivot back,
-    instead of a join per category.
+    instead of a join per category.  The dictionary is built from
+    ``dictionary_source`` when given (for example the population, when extra
+    rows are encoded with its codes), else from ``df``.
     """
     columns = columns or CATEGORY_COLUMNS
     measures = measures or MEASURES
     stats = ["mean", "sum", "std"] + (["min", "max"] if with_min_max else [])
-    dictionary = category_dictionary(df, columns, measures, with_min_max, partitions)
+    source = dictionary_source if dictionary_source is not None else df
+    dictionary = category_dictionary(source, columns, measures, with_min_max, partitions)
     keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(key_cols)]
     long = unpivot_categories(df.select(*keys, *columns), columns, carry=[f"_k{i}" for i in range(len(key_cols))])
     joined = long.join(dictionary, ["column_name", "value_text"], "left")

@@ -26,20 +26,24 @@ def categorised_population(requests: DataFrame, profiles: DataFrame, ids: DataFr
 
 
 def feature_table(requests: DataFrame, profiles: DataFrame, ids: DataFrame, vectors: DataFrame | None = None,
-                  settings: FeatureSettings | None = None, population: DataFrame | None = None,
+                  settings: FeatureSettings | None = None, extra_rows: DataFrame | None = None,
                   partitions: int | None = None) -> DataFrame:
     """Encodings, frequencies, measure crosses, group statistics, request
     time statistics and the target-sequence embedding per population row.
 
     ``vectors`` are pre-trained token vectors; without them the vectors are
-    learned from the log.  ``population`` lets a caller pass extra rows (for
-    example pseudo-labelled accounts) that are encoded together with the
-    population; it must carry the population columns.
+    learned from the log.  ``extra_rows`` (population columns, for example
+    pseudo-labelled accounts) get feature rows too, encoded with the
+    dictionaries of the population, which they do not change.
     """
     settings = settings or FeatureSettings()
-    base = population if population is not None else categorised_population(requests, profiles, ids)
-    encoded = encoding.encode_categories(base, POPULATION_KEY, settings.categories, settings.measures,
-                                         settings.with_group_min_max, partitions)
+    base = categorised_population(requests, profiles, ids)
+    rows = base
+    if extra_rows is not None:
+        extra = quality.ip_prefixes(extra_rows).join(sequences.first_last_attrs(requests), "user", "left")
+        rows = base.unionByName(extra.select(*base.columns))
+    encoded = encoding.encode_categories(rows, POPULATION_KEY, settings.categories, settings.measures,
+                                         settings.with_group_min_max, partitions, dictionary_source=base)
     crossed = quality.measure_crosses(encoded, settings.measures)
     if settings.with_account_age:
         crossed = quality.account_age_crosses(crossed, measures=settings.measures)
