@@ -1,0 +1,131 @@
+"""Boosted-tree ensembles as small node arrays, evaluated per Arrow batch.
+
+A fitted MLlib ensemble is read once on the driver from its text
+description (a few hundred nodes per tree) into flat arrays.  Rows are then
+scored inside tasks with NumPy, level by level, which yields the margin of
+every prefix of trees in one pass; MLlib itself only returns the full-model
+prediction.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+_IF = re.compile(r"^\s*If \(feature (\d+) <= (\S+)\)\s*$")
+_ELSE = re.compile(r"^\s*Else \(feature (\d+) > (\S+)\)\s*$")
+_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
+_TREE = re.compile(r"^\s*Tree (\d+) \(weight (\S+)\):\s*$")
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    depth: int
+
+
+@dataclass
+class Ensemble:
+    trees: list
+    weights: np.ndarray
+
+    def prefix_margins(self, x: np.ndarray) -> np.ndarray:
+        """Margins after 1..T trees, shape (rows, T)."""
+        out = np.empty((x.shape[0], len(self.trees)))
+        running = np.zeros(x.shape[0])
+        for t, (tree, w) in enumerate(zip(self.trees, self.weights)):
+            running = running + w * predict(tree, x)
+            out[:, t] = running
+        return out
+
+    def margin(self, x: np.ndarray, rounds: int) -> np.ndarray:
+        """Margin after the first ``rounds`` trees."""
+        running = np.zeros(x.shape[0])
+        for tree, w in zip(self.trees[:rounds], self.weights[:rounds]):
+            running = running + w * predict(tree, x)
+        return running
+
+
+def predict(tree: Tree, x: np.ndarray) -> np.ndarray:
+    node = np.zeros(x.shape[0], dtype=np.int64)
+    rows = np.arange(x.shape[0])
+    for _ in range(tree.depth + 1):
+        inner = tree.feature[node] >= 0
+        if not inner.any():
+            break
+        f = np.where(inner, tree.feature[node], 0)
+        go_left = x[rows, f] <= tree.threshold[node]
+        node = np.where(inner, np.where(go_left, tree.left[node], tree.right[node]), node)
+    return tree.value[node]
+
+
+def _parse_tree(lines: list[str]) -> Tree:
+    feature, threshold, left, right, value = [], [], [], [], []
+
+    def new_node():
+        feature.append(-1)
+        threshold.append(0.0)
+        left.append(-1)
+        right.append(-1)
+        value.append(0.0)
+        return len(feature) - 1
+
+    pos = 0
+
+    def build(level: int) -> int:
+        nonlocal pos
+        line = lines[pos]
+        node = new_node()
+        leaf = _LEAF.match(line)
+        if leaf:
+            value[node] = float(leaf.group(1))
+            pos += 1
+            return node
+        split = _IF.match(line)
+        if not split:
+            raise ValueError(f"unsupported tree line: {line.strip()}")
+        feature[node], threshold[node] = int(split.group(1)), float(split.group(2))
+        pos += 1
+        left[node] = build(level + 1)
+        if not _ELSE.match(lines[pos]):
+            raise ValueError(f"unexpected tree line: {lines[pos].strip()}")
+        pos += 1
+        right[node] = build(level + 1)
+        return node
+
+    build(0)
+
+    def depth_of(n):
+        return 0 if feature[n] < 0 else 1 + max(depth_of(left[n]), depth_of(right[n]))
+
+    return Tree(np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value),
+                depth_of(0))
+
+
+def from_model(model) -> Ensemble:
+    """Read a fitted ``GBTClassificationModel`` (continuous splits only)."""
+    text = model.toDebugString.splitlines()
+    trees, weights, current = [], [], None
+    for line in text[1:]:
+        head = _TREE.match(line)
+        if head:
+            if current is not None:
+                trees.append(_parse_tree(current))
+            current = []
+            weights.append(float(head.group(2)))
+        elif line.strip() and current is not None:
+            current.append(line)
+    if current is not None:
+        trees.append(_parse_tree(current))
+    return Ensemble(trees, np.array(weights))
+
+
+def batch_matrix(series: pd.Series) -> np.ndarray:
+    return np.vstack(series.to_numpy()) if len(series) else np.zeros((0, 0))
