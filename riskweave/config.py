@@ -81,6 +81,9 @@ class TrainingSettings:
     cut: float = 0.4
     target_prior_weight: float = 10.0
     seed: int = 7
+    # Fold models fitted at the same time; each fit is a chain of small
+    # Spark jobs, so concurrent fits keep the executors busy.
+    parallel_fits: int = 10
 
 
 @dataclass(frozen=True)
