@@ -174,3 +174,12 @@ def account_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per account: where it appears across log, profiles, list and extra labels."""
     return quality.account_coverage(_requests(spark, root), _profiles(spark, root),
                                     load(spark, root, "score_list"), load(spark, root, "extra_labels"))
+
+
+def ip_linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts linked through shared request IPs, grouped into connected
+    components of two or more accounts."""
+    from riskweave.operators import graph
+
+    pairs = _requests(spark, root).select("request_user", "request_ip")
+    return graph.groups(pairs, "request_user", "request_ip")
