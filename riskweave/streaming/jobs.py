@@ -32,7 +32,7 @@ def run_to_table(updates: DataFrame, checkpoint: str, table: str, keys: list[str
     catch-up run); otherwise the query keeps running on a processing-time
     trigger.  Returns the sink and the started query.
     """
-    sink = KeyedTableSink(table, keys)
+    sink = KeyedTableSink(table, keys, updates.schema)
     writer = (updates.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

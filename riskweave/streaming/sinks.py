@@ -19,15 +19,23 @@ BATCH_ID = "_micro_batch"
 class KeyedTableSink:
     """foreachBatch writer of per-key updates under ``path``."""
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], schema=None):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.schema = schema
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/deltas/{BATCH_ID}={int(batch_id)}")
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """The latest row per key over all written micro-batches."""
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/deltas")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            if self.schema is None:
+                raise FileNotFoundError(f"no micro-batch written under {self.path}")
+            return spark.createDataFrame([], self.schema).select(*columns)
         deltas = spark.read.parquet(f"{self.path}/deltas")
         values = [c for c in columns if c not in self.keys]
         latest = F.max_by(F.struct(*values), F.col(BATCH_ID))

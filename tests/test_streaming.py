@@ -66,3 +66,11 @@ def test_hourly_counts_late_lines(spark, tmp_path):
     want = (full.groupBy((F.floor(F.col("request_time") / 3600) * 3600).cast("long").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("request_user").alias("accounts")))
     assert _same(got, want)
+
+
+def test_empty_landing_gives_empty_table(spark, tmp_path):
+    land, run = str(tmp_path / "land"), str(tmp_path / "run")
+    spark.createDataFrame([], REQUESTS).write.parquet(f"{land}/part-0000")
+    got = jobs.request_attrs_stream(_read(spark, land), f"{run}/c", f"{run}/t")
+    assert got.count() == 0
+    assert got.columns == ["user", "device_type", "channel", "app_version"]
