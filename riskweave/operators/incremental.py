@@ -15,12 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from riskweave.sources.tables import path_exists
 
 
 class Ledger:
@@ -32,7 +27,7 @@ class Ledger:
         self.path = f"{self.state_dir}/_ledger"
 
     def entries(self) -> dict[int, str]:
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return {}
         rows = self.spark.read.schema("batch int, version string").parquet(self.path).collect()
         return {int(r["batch"]): r["version"] for r in rows}

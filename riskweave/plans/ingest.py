@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.session import job_folder
-from riskweave.sources.tables import load
+from riskweave.sources.tables import load, path_exists
 
 LANE = "lane"
 
@@ -33,12 +33,9 @@ def split_by_key(df: DataFrame, key: str, out_dir: str) -> tuple[str, str]:
 def _read_lane(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read one written lane under the columns and types of ``like``; an empty
     lane (no folder written) reads as an empty table."""
-    try:
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    except Exception as err:  # the lane folder is absent when no row went there
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if not path_exists(spark, path):
         return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def ingest_request_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

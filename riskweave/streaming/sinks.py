@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.sources.tables import path_exists
+
 BATCH_ID = "_micro_batch"
 
 
@@ -29,10 +31,7 @@ class KeyedTableSink:
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """The latest row per key over all written micro-batches."""
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/deltas")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
+        if not path_exists(spark, f"{self.path}/deltas"):
             if self.schema is None:
                 raise FileNotFoundError(f"no micro-batch written under {self.path}")
             return spark.createDataFrame([], self.schema).select(*columns)

@@ -30,6 +30,7 @@ def _union_find(pairs):
 
 
 def test_groups_match_union_find(spark):
+    # Accounts and link values are made up for the test.
     pairs = []
     # A long chain 100-101-...-160 linked by consecutive shared links.
     for i in range(60):

@@ -8,6 +8,7 @@ from riskweave.sources.tables import MissingColumnError
 
 
 def _write_requests(spark, root):
+    # Request lines made up for the test, with padded and non-ASCII text.
     rows = [
         (0, 1, 7, 10, 100, "ios", "ch", "1.0", "1.2.3.4"),
         (1, 1, None, 10, 101, "ios", "ch", "1.0", None),

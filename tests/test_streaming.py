@@ -12,6 +12,7 @@ from riskweave.streaming import jobs
 
 
 def _rows():
+    # Accounts, times and IP addresses are made up for the test.
     rows = []
     for i in range(40):
         user = None if i % 13 == 0 else i % 6
