@@ -5,7 +5,7 @@ full new aggregate of every key that changed.  ``KeyedTableSink`` writes
 those rows under the micro-batch id; a micro-batch replayed after a restart
 overwrites its own folder, so no row is applied twice.  The current table is
 the row of the highest micro-batch per key, computed as a distributed
-aggregation on read; ``compact`` folds the deltas into one version.
+aggregation on read.
 """
 
 from __future__ import annotations
