@@ -4,8 +4,8 @@ Accounts and the values they share (IP addresses, devices) form a bipartite
 graph.  Labels flow account -> value -> account as minimum aggregations, so
 a value shared by millions of accounts is one group-by key and never a list
 of account pairs.  After each round every account also adopts the label of
-its label (pointer jumping), which shortens long chains to a logarithmic
-number of rounds.  Each round's labels are checkpointed to the session's
+its label (pointer jumping), so long chains need far fewer rounds than
+their length.  Each round's labels are checkpointed to the session's
 shared checkpoint folder to cut the lineage and survive lost executors.
 """
 
