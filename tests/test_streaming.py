@@ -75,3 +75,19 @@ def test_empty_landing_gives_empty_table(spark, tmp_path):
     got = jobs.request_attrs_stream(_read(spark, land), f"{run}/c", f"{run}/t")
     assert got.count() == 0
     assert got.columns == ["user", "device_type", "channel", "app_version"]
+
+
+def test_compacted_table_equals_deltas(spark, tmp_path):
+    rows = _rows()
+    land, run = str(tmp_path / "land"), str(tmp_path / "run")
+    _land(spark, land, rows[:21], 0)
+    first = jobs.request_stats_stream(_read(spark, land), f"{run}/c", f"{run}/t")
+    sink = jobs.KeyedTableSink(f"{run}/t", ["request_user"])
+    columns = ["request_user", "request_num", "time_min", "time_max"]
+    assert sink.compact(spark, columns) is not None
+    assert _same(sink.current(spark, columns), first.drop("time_max_min"))
+    _land(spark, land, rows[21:], 100)
+    after = jobs.request_stats_stream(_read(spark, land), f"{run}/c", f"{run}/t")
+    want = sequences.request_time_features(spark.createDataFrame(rows, REQUESTS)).select(
+        "request_user", "request_num", "time_min", "time_max", "time_max_min")
+    assert _same(after, want)
