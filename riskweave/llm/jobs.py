@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import main_text, mixing, packing, pseudonyms, quality_rules, simhash, token_store
+from riskweave.llm import main_text, mixing, packing, passages, pseudonyms, quality_rules, simhash, token_store
 from riskweave.session import checkpoint_root, job_folder
 
 #: Weights of the sources in turn, by name.
@@ -37,6 +37,11 @@ def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     return pseudonyms.pseudonymize(documents(spark, root), pseudonym_key()).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones have."""
+    return passages.remove_repeated(documents(spark, root))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     pieces = packing.token_pieces(documents(spark, root), vocabulary("byte_bpe_50k.json"), capacity=2048, end_id=0)
