@@ -28,6 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,13 +117,13 @@ def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def _schema(**fields: pa.DataType) -> tuple[pa.Schema, str]:
-    names = {pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.binary()): "array<binary>", pa.string(): "string"}
+    names = {pa.int64(): "long", pa.binary(): "binary", pa.string(): "string"}
     return pa.schema(list(fields.items())), ", ".join(f"{name} {names[kind]}" for name, kind in fields.items())
 
 
 NAMED, NAMED_SQL = _schema(owner=pa.int64(), chunk=pa.int64(), anchors=pa.binary(), times=pa.binary())
 SHARED, SHARED_SQL = _schema(chunk=pa.int64(), anchors=pa.binary(), busy=pa.binary())
-ASKED, ASKED_SQL = _schema(owner=pa.int64(), chunk=pa.int64(), anchors=pa.binary(), texts=pa.list_(pa.binary()),
+ASKED, ASKED_SQL = _schema(owner=pa.int64(), chunk=pa.int64(), anchors=pa.binary(), texts=pa.binary(), lengths=pa.binary(),
                            copies=pa.binary(), places=pa.binary(), docs=pa.binary())
 FOUND, FOUND_SQL = _schema(chunk=pa.int64(), starts=pa.binary(), ends=pa.binary())
 KEPT, KEPT_SQL = _schema(doc_id=pa.int64(), n_bytes=pa.int64(), n_removed=pa.int64(), n_spans=pa.int64(),
@@ -173,13 +174,15 @@ def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
                 found[xxhash.xxh64_intdigest(text), text].append((place, ids[doc]))
         else:
             found[anchor, own.text[first:last + LENGTH]].append((first, ids[doc]))
-    keys = list(found)
+    keys, pack = list(found), zstandard.ZstdCompressor(level=1).compress
     rows = []
     for owner, part in _by_owner(np.array([key[0] for key in keys], np.uint64), owners):
         copies = [found[keys[k]] for k in part.tolist()]
         places, docs_there = zip(*(place for places in copies for place in places))
         rows.append((owner, chunk, np.array([keys[k][0] for k in part.tolist()], np.uint64).tobytes(),
-                     [keys[k][1] for k in part.tolist()], np.array(list(map(len, copies)), np.uint32).tobytes(),
+                     pack(b"".join(keys[k][1] for k in part.tolist())),
+                     np.array([len(keys[k][1]) for k in part.tolist()], np.uint8).tobytes(),
+                     np.array(list(map(len, copies)), np.uint32).tobytes(),
                      np.array(places, np.uint32).tobytes(), np.array(docs_there, np.int64).tobytes()))
     return _table(rows, ASKED)
 
@@ -190,37 +193,37 @@ def first_documents(texts: dict[bytes, int]) -> dict[bytes, list[int]]:
     ``texts`` names the first document of each text.  The suffixes of all
     texts are sorted together, so equal strings follow each other.
     """
-    joined, firsts = b"".join(texts), list(texts.values())
-    edges = np.cumsum([0, *map(len, texts)])
+    if not texts:
+        return {}
+    joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
     order = np.array(suffix_order(joined), np.int64)
     of = np.searchsorted(edges, order, side="right") - 1
     inside = order + LENGTH <= edges[of + 1]
-    before, run, runs, least = b"", -1, {}, []
-    for at, text in zip(order[inside].tolist(), of[inside].tolist()):
-        string = joined[at:at + LENGTH]
-        if string != before:
-            before, run = string, run + 1
-            least.append(firsts[text])
-        elif firsts[text] < least[run]:
-            least[run] = firsts[text]
-        runs[at] = run
-    return {text: [least[runs[at]] for at in range(start, start + len(text) - LENGTH + 1)]
-            for text, start in zip(texts, edges.tolist())}
+    order, of = order[inside], of[inside]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), LENGTH)[order]
+    new = np.append(True, (strings[1:] != strings[:-1]).any(axis=1))
+    least = np.minimum.reduceat(np.array(list(texts.values()), np.int64)[of], np.flatnonzero(new))
+    first = np.zeros(len(joined), np.int64)
+    first[order] = least[np.cumsum(new) - 1]
+    found = first.tolist()
+    return {text: found[start:start + len(text) - LENGTH + 1] for text, start in zip(texts, edges.tolist())}
 
 
 def answer(asked: pa.Table) -> pa.Table:
     """Tells each chunk the stretches that earlier documents have."""
     firsts: dict[int, dict[bytes, int]] = defaultdict(dict)
-    rows = []
+    rows, unpack = [], zstandard.ZstdDecompressor().decompress
     for row in asked.to_pylist():
         copies = np.frombuffer(row["copies"], np.uint32).astype(np.int64)
         places, docs = np.frombuffer(row["places"], np.uint32), np.frombuffer(row["docs"], np.int64)
         anchors = np.frombuffer(row["anchors"], np.uint64).tolist()
         begins = np.cumsum(copies) - copies
-        for anchor, text, doc in zip(anchors, row["texts"], np.minimum.reduceat(docs, begins).tolist()):
+        joined, ends = unpack(row["texts"]), np.cumsum(np.frombuffer(row["lengths"], np.uint8), dtype=np.int64).tolist()
+        texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
+        for anchor, text, doc in zip(anchors, texts, np.minimum.reduceat(docs, begins).tolist()):
             known = firsts[anchor]
             known[text] = min(known.get(text, doc), doc)
-        rows.append((row["chunk"], anchors, row["texts"], copies, places, docs))
+        rows.append((row["chunk"], anchors, texts, copies, places, docs))
 
     # A text that is alone with its anchor shares its strings with its copies only.
     several: dict[bytes, list[int]] = {}
