@@ -39,6 +39,7 @@ ANCHOR = 24  # bytes of an anchor
 CHUNK = 2 << 20  # bytes of text
 BUSY = 4000  # texts with an anchor, from which on it is split up
 SORTED = 1 << 18  # bytes whose suffixes are sorted together
+NARROW = 6  # bytes of an anchor's hash; two anchors with one hash only cost time
 
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                    0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)]
@@ -54,7 +55,17 @@ def _anchor_hashes(codes: np.ndarray) -> np.ndarray:
         parts[width] = found
     whole = parts[16][:len(codes) - ANCHOR + 1] * _FACTORS[5] + parts[8][16:]
     whole ^= whole >> np.uint64(32)
-    return whole * _FACTORS[1]
+    return whole * _FACTORS[1] >> np.uint64(64 - 8 * NARROW)
+
+
+def _narrow(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NARROW].tobytes()
+
+
+def _wide(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // NARROW, 8), np.uint8)
+    wide[:, :NARROW] = np.frombuffer(packed, np.uint8).reshape(-1, NARROW)
+    return wide.view("<u8").reshape(-1)
 
 
 class Stretches:
@@ -73,8 +84,8 @@ class Stretches:
             self.anchor = np.zeros(0, np.uint64)
             return
         hashes = _anchor_hashes(codes)
-        # The smallest of the hashes in each string, by their upper half, then by place.
-        low = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+        # The smallest of the hashes in each string, by their lower half, then by place.
+        low = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
         span, width = LENGTH - ANCHOR + 1, 1
         while 2 * width <= span:
             low = np.minimum(low[:-width], low[width:])
@@ -139,19 +150,19 @@ def name_anchors(docs: pa.Table, owners: int) -> pa.Table:
     chunk = docs["chunk"][0].as_py()
     anchors, times = np.unique(Stretches(_compared(*_texts(docs))).anchor, return_counts=True)
     times = np.minimum(times, BUSY).astype(np.uint16)
-    return _table(((owner, chunk, anchors[own].tobytes(), times[own].tobytes()) for owner, own in _by_owner(anchors, owners)), NAMED)
+    return _table(((owner, chunk, _narrow(anchors[own]), times[own].tobytes()) for owner, own in _by_owner(anchors, owners)), NAMED)
 
 
 def find_shared(named: pa.Table) -> pa.Table:
     """Tells each chunk which of its anchors occur more than once, and which of these are busy."""
-    anchors, times = _numbers(named["anchors"], np.uint64), _numbers(named["times"], np.uint16)
-    row = np.repeat(np.arange(len(named)), [len(a) // 8 for a in named["anchors"].to_pylist()])
+    anchors, times = _wide(b"".join(named["anchors"].to_pylist())), _numbers(named["times"], np.uint16)
+    row = np.repeat(np.arange(len(named)), [len(a) // NARROW for a in named["anchors"].to_pylist()])
     _, number = np.unique(anchors, return_inverse=True)
     total = np.bincount(number, times)[number]
     chunks = named["chunk"].to_pylist()
     shared = np.flatnonzero(total > 1)
     parts = np.split(shared, np.flatnonzero(np.diff(row[shared])) + 1)
-    return _table(((chunks[row[part[0]]], anchors[part].tobytes(), (total[part] > BUSY).tobytes()) for part in parts if len(part)), SHARED)
+    return _table(((chunks[row[part[0]]], _narrow(anchors[part]), (total[part] > BUSY).tobytes()) for part in parts if len(part)), SHARED)
 
 
 def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
@@ -160,7 +171,7 @@ def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
         return _table((), ASKED)
     chunk, (ids, texts) = docs["chunk"][0].as_py(), _texts(docs)
     own = Stretches(_compared(ids, texts))
-    anchors, busy = _numbers(shared["anchors"], np.uint64), _numbers(shared["busy"], bool)
+    anchors, busy = _wide(b"".join(shared["anchors"].to_pylist())), _numbers(shared["busy"], bool)
     order = np.argsort(anchors)
     anchors, busy = anchors[order], busy[order]
     at = np.minimum(np.searchsorted(anchors, own.anchor), len(anchors) - 1)
@@ -171,7 +182,7 @@ def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
         if split:
             for place in range(first, last + 1):
                 text = own.text[place:place + LENGTH]
-                found[xxhash.xxh64_intdigest(text), text].append((place, ids[doc]))
+                found[xxhash.xxh64_intdigest(text) >> 64 - 8 * NARROW, text].append((place, ids[doc]))
         else:
             found[anchor, own.text[first:last + LENGTH]].append((first, ids[doc]))
     keys, pack = list(found), zstandard.ZstdCompressor(level=1).compress
@@ -179,7 +190,7 @@ def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
     for owner, part in _by_owner(np.array([key[0] for key in keys], np.uint64), owners):
         copies = [found[keys[k]] for k in part.tolist()]
         places, docs_there = zip(*(place for places in copies for place in places))
-        rows.append((owner, chunk, np.array([keys[k][0] for k in part.tolist()], np.uint64).tobytes(),
+        rows.append((owner, chunk, _narrow(np.array([keys[k][0] for k in part.tolist()], np.uint64)),
                      pack(b"".join(keys[k][1] for k in part.tolist())),
                      np.array([len(keys[k][1]) for k in part.tolist()], np.uint8).tobytes(),
                      np.array(list(map(len, copies)), np.uint32).tobytes(),
@@ -216,7 +227,7 @@ def answer(asked: pa.Table) -> pa.Table:
     for row in asked.to_pylist():
         copies = np.frombuffer(row["copies"], np.uint32).astype(np.int64)
         places, docs = np.frombuffer(row["places"], np.uint32), np.frombuffer(row["docs"], np.int64)
-        anchors = np.frombuffer(row["anchors"], np.uint64).tolist()
+        anchors = _wide(row["anchors"]).tolist()
         begins = np.cumsum(copies) - copies
         joined, ends = unpack(row["texts"]), np.cumsum(np.frombuffer(row["lengths"], np.uint8), dtype=np.int64).tolist()
         texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
