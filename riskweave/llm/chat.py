@@ -27,7 +27,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 #: Control strings of this and other chat templates, without their first
 #: character.  A backslash after that character makes them ordinary text; text
 #: that has backslashes there gets one more.
-_CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>|<?SYS>>)"
+_CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 _ESCAPE, _UNESCAPE = re.compile(rf"([<\[])(\\*){_CONTROL}"), re.compile(rf"([<\[])\\(\\*){_CONTROL}")
 
 

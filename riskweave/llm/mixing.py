@@ -110,9 +110,9 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
         F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     plan = plan.where("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_plan_key"),
                                             "_copies", "_rows")
-    taken = docs.withColumn("_key", _row_key()).join(
+    taken = docs.select("doc_id", _row_key().alias("_key"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("_row")).join(
         plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_plan_key")))
     nth = F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy("_key"))
     own = F.floor(F.col("_copies") * nth / F.col("_rows")) - F.floor(F.col("_copies") * (nth - 1) / F.col("_rows"))
     return (taken.withColumn("_own", own).where("_own > 0")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_own").cast("int")))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_own").cast("int")))).select("_row.*"))

@@ -99,7 +99,7 @@ def limits(measured: DataFrame, width: float = 4.0, least: int = 100) -> DataFra
 
     own = bounds(groups, F.col("lang"), F.col("source"))
     by_lang = bounds(groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged), F.col("lang").alias("_lang"))
-    overall = bounds(groups.agg(F.sum("n").alias("n"), *merged))
+    overall = bounds(groups.agg(F.sum("n").alias("n"), *merged).where("n > 0"))  # without documents the sketches are empty
     joined = (own.join(by_lang.select("_lang", F.col("n").alias("_lang_n"), F.col("_limits").alias("_lang_limits")),
                        F.col("lang").eqNullSafe(F.col("_lang")))
               .join(overall.select(F.col("_limits").alias("_all_limits"))))  # one row
@@ -130,5 +130,5 @@ def keep_good(docs: DataFrame, width: float = 4.0, least: int = 100) -> DataFram
     that is cheaper than moving them through a shuffle.
     """
     bounds = limits(measure(docs.select("lang", "source", "text")).select("lang", "source", "_counts.*"), width, least)
-    whole = measure(docs.select("lang", "source", "text", F.struct(*docs.columns).alias("_row")))
+    whole = measure(docs.select("lang", "source", "text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("_row")))
     return judge(whole.select("lang", "source", "_row", "_counts.*"), bounds).where("kept").select("_row.*")

@@ -100,5 +100,6 @@ def keep_first(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     grouped = group(fingerprints(docs, shingle).checkpoint(), radius)
     chosen = grouped.select(F.col("component_id").alias("_chosen")).where("_chosen IS NOT NULL").distinct()
-    first = docs.join(chosen, F.col("doc_id") == F.col("_chosen")).drop("_chosen").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.struct(*[f"`{c}`" for c in docs.columns]).alias("_row"))
+    first = rows.join(chosen, F.col("doc_id") == F.col("_chosen")).dropDuplicates(["doc_id"])
+    return first.select("_row.*").unionByName(docs.where("doc_id IS NULL"))
