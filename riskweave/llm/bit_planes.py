@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.batches import map_partitions
+from riskweave.session import job_folder
 
 
 class BitPlanes:
@@ -94,9 +95,13 @@ def bucket_links(placed: DataFrame, radius: int, full: int = 2048) -> DataFrame:
     sets of about half that size, and every two sets meet in a task of their own, so
     no bucket is too large and no pair is missed.
     """
-    sizes = placed.groupBy("choice", "key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    sets = F.when(F.col("_n") > full, F.ceil(F.col("_n") * 2 / full)).otherwise(1).cast("int")
-    cells = (placed.join(sizes, ["choice", "key"]).withColumn("_sets", sets)
+    spark = placed.sparkSession
+    # The large buckets are few.  As a table their size is known, so Spark can join them without moving the fingerprints.
+    large = job_folder(spark, "large-buckets")
+    (placed.groupBy("choice", "key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > full)
+     .withColumn("_sets", F.ceil(F.col("_n") * 2 / full).cast("int")).drop("_n").write.parquet(large))
+    cells = (placed.join(spark.read.parquet(large), ["choice", "key"], "left")
+             .withColumn("_sets", F.coalesce("_sets", F.lit(1)))
              .withColumn("_own", F.pmod(F.xxhash64("code"), F.col("_sets")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_sets") - 1)))
              # A set needs no task for itself where it meets others.

@@ -15,6 +15,7 @@ mostly take the same one.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Sequence
@@ -113,17 +114,32 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     return map_batches(docs, schema, convert)
 
 
-def near_groups(prints: DataFrame, least: float = 0.8, bands: int = 16, digits: int = 4, seed: int = 1) -> DataFrame:
+def bands_for(count: int, least: float, found: float = 0.96, full: int = 512) -> tuple[int, int]:
+    """The number of bands and of digits in each.
+
+    A band of more digits spreads ``count`` fingerprints over more buckets,
+    about ``full`` in each at most.  The bands are as many as it takes for a
+    pair of likeness ``least`` to share one with probability ``found``.
+    """
+    digits = 3
+    while count >> 4 * digits > full:
+        digits += 1
+    agree = (1 - (1 - least) / 2) ** (4 * digits)
+    return math.ceil(math.log(1 - found) / math.log(1 - agree)), digits
+
+
+def near_groups(prints: DataFrame, least: float = 0.8, seed: int = 1) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` that links of likeness ``least`` reach.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``.  Each band samples
-    ``4 * digits`` bits; texts that agree in all bits of a band are compared
-    by their whole fingerprints.  A pair just at ``least`` shares a band with
-    a probability of about 0.97, closer ones nearly always.
+    ``prints`` has ``doc_id`` and ``fingerprint``.  Each band samples digits
+    of the fingerprints; texts that agree in all of a band's are compared by
+    their whole fingerprints.  A pair just at ``least`` shares a band with a
+    probability of 0.96, closer ones nearly always.
     """
     checkpoint_root(prints.sparkSession)
     draw = random.Random(seed)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).withColumnRenamed("fingerprint", "code").checkpoint()
+    bands, digits = bands_for(distinct.count(), least)
     keys = [F.struct(F.lit(band).alias("choice"),
                      F.concat(*[F.substring("code", at + 1, 1) for at in draw.sample(range(BITS // 4), digits)]).alias("key"))
             for band in range(bands)]
