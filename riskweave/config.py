@@ -50,7 +50,12 @@ NAN_TEXT = "nan"
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Word-embedding settings of a token-sequence embedding."""
+    """Word-embedding settings of a token-sequence embedding.
+
+    ``chunk`` is the length of a training sentence.  ``fit_partitions`` is the
+    number of tasks that learn at the same time; the vectors depend on it, so
+    it does not follow the number of cores.
+    """
 
     size: int = 64
     window: int = 5
@@ -58,6 +63,7 @@ class EmbeddingSettings:
     epochs: int = 5
     seed: int = 1
     chunk: int = 1000
+    fit_partitions: int = 8
 
 
 @dataclass(frozen=True)

@@ -81,7 +81,7 @@ def ipv4_reason(column) -> Column:
     return (
         F.when(text.rlike(r"^\s|\s$"), "space")
         .when(F.size(parts) != 4, "parts")
-        .when(F.exists(parts, lambda p: ~p.rlike(r"^[0-9]{1,3}$")), "digits")
+        .when(F.exists(parts, lambda p: ~p.rlike(r"^[0-9]{1,3}\z")), "digits")
         .when(F.exists(parts, lambda p: p.cast("int") > 255), "range")
     )
 

@@ -10,7 +10,7 @@ from riskweave.operators import embeddings, encoding, quality, sequences
 from riskweave.operators.population import POPULATION_KEY, assemble_population
 
 # Columns of the feature table that are keys, labels or positions, not features.
-NON_FEATURES = ["source", "list_seq", "profile_seq", "user", LABEL, "user_register_time", "user_least_login_time"]
+NON_FEATURES = ["source", "list_seq", "profile_seq", "user", LABEL]
 
 TIME_FEATURES = ["request_num", "time_min", "time_max", "time_var", "time_max_min",
                  "diff_time_max", "diff_time_var", "diff_time_mean", "diff_time_min"]

@@ -86,14 +86,20 @@ DRIFT_MEASURES = MEASURES + ["user_register_time", "user_least_login_time"]
 
 
 def profile_drift(profiles: DataFrame, measures: list[str] | None = None) -> DataFrame:
-    """Per measure and daily file: rows, nulls, mean, sample std, min, max."""
+    """Per measure and daily file: rows, nulls, mean, sample std, min, max.
+
+    A file without rows has a row for each measure, with counts of 0.
+    """
     measures = measures or DRIFT_MEASURES
     long = profiles.select("batch", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("v")) for m in measures])).alias("m"))
-    return long.groupBy(F.col("m.measure").alias("measure"), "batch").agg(
+    found = long.groupBy(F.col("m.measure").alias("measure"), "batch").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("m.v").isNull()).alias("nulls"),
         F.avg("m.v").alias("mean"), F.stddev_samp("m.v").alias("std"),
         F.min("m.v").alias("min"), F.max("m.v").alias("max"))
+    files = profiles.sparkSession.range(1, 3).select(
+        F.explode(F.array(*map(F.lit, measures))).alias("measure"), F.col("id").cast("int").alias("batch"))
+    return files.join(found, ["measure", "batch"], "left").fillna(0, ["rows", "nulls"])
 
 
 def profile_changes(profiles: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def request_time_order(requests: DataFrame, key: str = "request_user", time: str
     order (null times last, ties by ``seq``), next time and gap."""
     gaps = time_gaps(requests, key, time, seq, partitions=partitions)
     placed = positions(gaps, [key], ["_t_null", "_t_key", seq], out="_pos", partitions=partitions)
-    return placed.select(seq, key, time, (F.col("_pos") + 1).cast("int").alias("pos"), "next_time", "gap")
+    return placed.select(seq, key, time, (F.col("_pos") + 1).alias("pos"), "next_time", "gap")
 
 
 def timed_gaps(requests: DataFrame, key: str = "request_user", time: str = "request_time",

@@ -45,16 +45,14 @@ def target_mean_pool(spark: SparkSession, root: str) -> DataFrame:
     requests = load(spark, root, "account_requests")
     vectors = load(spark, root, "target_vectors")
     size = len(vectors.select("vector").first()[0]) if not vectors.isEmpty() else EmbeddingSettings().size
-    # The stored vocabulary has a fixed maximum size, so it is broadcast.
-    return embeddings.mean_pool(embeddings.token_rows(requests), vectors, size, broadcast_vectors=True)
+    return embeddings.mean_pool(embeddings.token_rows(requests), vectors, size)
 
 
 def target_word2vec(spark: SparkSession, root: str) -> DataFrame:
     """Vectors learned for request targets from time-ordered target sequences."""
     requests = load(spark, root, "account_requests")
     settings = EmbeddingSettings()
-    chunks = sequences.sequence_chunks(requests, chunk=settings.chunk)
-    return embeddings.word2vec_fit(chunks, settings)
+    return embeddings.word2vec_fit(embeddings.sentences(requests, settings), settings)
 
 
 def request_sequence_embedding(spark: SparkSession, root: str) -> DataFrame:

@@ -58,9 +58,9 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
                                       label="user_status", score="score", steps=20)
 
 
-def write_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def write_submission(spark: SparkSession, root: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:
     """One 0/1 label per listed account from its first list entry, written as
-    a headerless ``user,label`` CSV."""
+    a headerless ``user,label`` CSV.  ``single_file`` writes it from one task."""
     out_dir = out_dir or job_folder(spark, "write_submission")
     ids = load(spark, root, "score_list")
     profiles = load(spark, root, "account_profiles")
@@ -70,5 +70,5 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None)
                       ids["user"].eqNullSafe(F.col("_pu")), "left")
     labelled = joined.select("user", "row_seq", (_ratio_score() >= F.lit(0.4)).cast("int").alias("label"))
     result = pop.dedup_keep_first(labelled, "user", "row_seq").select("user", "label")
-    csv_sink(result, f"{out_dir}/submission", ["user", "label"], single_file=True)
+    csv_sink(result, f"{out_dir}/submission", ["user", "label"], single_file=single_file)
     return spark.read.csv(f"{out_dir}/submission", schema="user bigint, label int", header=False)
