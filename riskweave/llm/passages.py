@@ -39,6 +39,7 @@ ANCHOR = 24  # bytes of an anchor
 CHUNK = 2 << 20  # bytes of text
 BUSY = 4000  # texts with an anchor, from which on it is split up
 SORTED = 1 << 18  # bytes whose suffixes are sorted together
+FEW = 16  # texts with an anchor that are compared before they are sorted
 NARROW = 6  # bytes of an anchor's hash; two anchors with one hash only cost time
 
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -175,29 +176,44 @@ def ask_owners(docs: pa.Table, shared: pa.Table, owners: int) -> pa.Table:
     order = np.argsort(anchors)
     anchors, busy = anchors[order], busy[order]
     at = np.minimum(np.searchsorted(anchors, own.anchor), len(anchors) - 1)
-    there = np.flatnonzero(anchors[at] == own.anchor)
-    found: dict[tuple[int, bytes], list[tuple[int, int]]] = defaultdict(list)
-    for anchor, split, first, last, doc in zip(own.anchor[there].tolist(), busy[at[there]].tolist(), own.first[there].tolist(),
-                                               own.last[there].tolist(), own.doc[there].tolist()):
-        if split:
-            for place in range(first, last + 1):
-                text = own.text[place:place + LENGTH]
-                found[xxhash.xxh64_intdigest(text) >> 64 - 8 * NARROW, text].append((place, ids[doc]))
-        else:
-            found[anchor, own.text[first:last + LENGTH]].append((first, ids[doc]))
-    keys, pack = list(found), zstandard.ZstdCompressor(level=1).compress
+    there = anchors[at] == own.anchor
+    whole, split = np.flatnonzero(there & ~busy[at]), np.flatnonzero(there & busy[at])
+    # Of stretches with a busy anchor, each string is a text of its own.
+    strings = own.last[split] - own.first[split] + 1
+    single = np.repeat(own.first[split] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+    places = np.concatenate([own.first[whole], single])
+    ends = np.concatenate([own.last[whole], single]) + LENGTH
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(own.text[a:b], len(numbers)) for a, b in zip(places.tolist(), ends.tolist())], np.int64)
+    keys = np.zeros(len(numbers), np.uint64)
+    keys[number[:len(whole)]] = own.anchor[whole]
+    alone = np.unique(number[len(whole):])
+    known = list(numbers)
+    keys[alone] = [xxhash.xxh64_intdigest(known[k]) >> 64 - 8 * NARROW for k in alone.tolist()]
+
+    docs_there = np.array([-1 if doc_id is None else doc_id for doc_id in ids], np.int64)[np.searchsorted(own.edges, places, side="right") - 1]
+    order, copies = np.argsort(number, kind="stable"), np.bincount(number, minlength=len(numbers))
+    begins, pack = np.cumsum(copies) - copies, zstandard.ZstdCompressor(level=1).compress
     rows = []
-    for owner, part in _by_owner(np.array([key[0] for key in keys], np.uint64), owners):
-        copies = [found[keys[k]] for k in part.tolist()]
-        places, docs_there = zip(*(place for places in copies for place in places))
-        rows.append((owner, chunk, _narrow(np.array([keys[k][0] for k in part.tolist()], np.uint64)),
-                     pack(b"".join(keys[k][1] for k in part.tolist())),
-                     np.array([len(keys[k][1]) for k in part.tolist()], np.uint8).tobytes(),
-                     np.array(list(map(len, copies)), np.uint32).tobytes(),
-                     np.array(places, np.uint32).tobytes(), np.array(docs_there, np.int64).tobytes()))
+    for owner, part in _by_owner(keys, owners):
+        texts, times = [known[k] for k in part.tolist()], copies[part]
+        at = order[np.repeat(begins[part] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        rows.append((owner, chunk, _narrow(keys[part]), pack(b"".join(texts)), np.array(list(map(len, texts)), np.uint8).tobytes(),
+                     times.astype(np.uint32).tobytes(), places[at].astype(np.uint32).tobytes(), docs_there[at].tobytes()))
     return _table(rows, ASKED)
 
 
+def related(texts: list[bytes]) -> list[bytes]:
+    """The texts that may share a string with another one.
+
+    Every string of a text covers the text's middle, so the other one must
+    have this middle too.  Many texts are not compared: all may be related.
+    """
+    if len(texts) > FEW:
+        return texts
+    return [text for text in texts if any(text[len(text) - LENGTH:LENGTH] in other for other in texts if other is not text)]
+
+
 def first_documents(texts: dict[bytes, int]) -> dict[bytes, list[int]]:
     """For each string in each text, the smallest document that has it.
 
@@ -222,7 +238,8 @@ def first_documents(texts: dict[bytes, int]) -> dict[bytes, list[int]]:
 
 def answer(asked: pa.Table) -> pa.Table:
     """Tells each chunk the stretches that earlier documents have."""
-    firsts: dict[int, dict[bytes, int]] = defaultdict(dict)
+    firsts: dict[bytes, int] = {}
+    by_anchor: dict[int, list[bytes]] = defaultdict(list)
     rows, unpack = [], zstandard.ZstdDecompressor().decompress
     for row in asked.to_pylist():
         copies = np.frombuffer(row["copies"], np.uint32).astype(np.int64)
@@ -232,25 +249,28 @@ def answer(asked: pa.Table) -> pa.Table:
         joined, ends = unpack(row["texts"]), np.cumsum(np.frombuffer(row["lengths"], np.uint8), dtype=np.int64).tolist()
         texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
         for anchor, text, doc in zip(anchors, texts, np.minimum.reduceat(docs, begins).tolist()):
-            known = firsts[anchor]
-            known[text] = min(known.get(text, doc), doc)
-        rows.append((row["chunk"], anchors, texts, copies, places, docs))
-
-    # A text that is alone with its anchor shares its strings with its copies only.
+            known = firsts.get(text)
+            if known is None:
+                by_anchor[anchor].append(text)
+            if known is None or doc < known:
+                firsts[text] = doc
+        rows.append((row["chunk"], texts, copies, places, docs))
+
+    # A text without relatives shares its strings with its copies only.
     several: dict[bytes, list[int]] = {}
     batch: dict[bytes, int] = {}
-    for texts in firsts.values():
+    for texts in by_anchor.values():
         if len(texts) > 1:
-            batch |= texts
-            if sum(map(len, texts)) + LENGTH * len(batch) > SORTED:
+            batch |= {text: firsts[text] for text in related(texts)}
+            if LENGTH * len(batch) > SORTED:
                 several |= first_documents(batch)
                 batch = {}
     several |= first_documents(batch)
 
     out = []
-    for chunk, anchors, texts, copies, places, docs in rows:
+    for chunk, texts, copies, places, docs in rows:
         alone = np.array([text not in several for text in texts])
-        least = np.repeat([firsts[anchor][text] for anchor, text in zip(anchors, texts)], copies)
+        least = np.repeat([firsts[text] for text in texts], copies)
         ends = places + np.repeat([len(text) for text in texts], copies)
         later = np.repeat(alone, copies) & (docs > least)
         starts, stops = places[later].tolist(), ends[later].tolist()
