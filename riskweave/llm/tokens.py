@@ -25,14 +25,26 @@ _MARKS = ".,;:!?"
 
 
 class _Words(dict):
-    """Serialized ids of a word that follows a blank."""
+    """Serialized ids of a word that follows a blank.
+
+    When too many words are known, they step back behind the new ones; those
+    that are not met again until the next time are forgotten.
+    """
 
     def __init__(self, encode, longest: int = 40):
         super().__init__()
         self.encode, self.longest = encode, longest
         self.marks = {mark: encode(mark) for mark in _MARKS}
+        self.older: dict[str, bytes] = {}
+
+    def step_back(self) -> None:
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         if word[-1] in _MARKS and word[-2:-1].isalpha():  # words end between a letter and a mark
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
@@ -61,8 +73,8 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self._words) > self._remembered:
-            self._words.clear()
+        if 2 * len(self._words) > self._remembered:
+            self._words.step_back()
         first, *rest = _CUT.split(text)
         return self._whole(first) + b"".join(map(self._words.__getitem__, rest))
 
