@@ -4,13 +4,15 @@ A few fixed rules reject documents that are no prose at all.  The others
 compare a document with its own language and source: Spark summarises each
 measure there in a quantile sketch, and a document fails when it lies further
 above the median than a multiple of the distance from the median to the upper
-decile.  Sketches merge, so every task summarises what it reads, and groups
+quartile.  Junk can't widen that distance before it makes up a quarter of a
+source.  Sketches merge, so every task summarises what it reads, and groups
 too small to speak for themselves use the merged sketches of their language,
 or of everything.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +25,14 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
-#: Measures that are limited, and the least distance from median to upper
-#: decile that is assumed: without it, sources of uniform text would lose
-#: ordinary documents.
+#: Measures that are limited, the least distance from median to limit, and the
+#: measure's greatest value.  Without a least distance, sources of uniform text
+#: would lose ordinary documents.  One symbol in ten words is what common rules
+#: for web text allow.
 MEASURES = {
-    "symbols_per_word": ("n_symbols / n_words", 0.25),
-    "repeated_line_share": ("n_dup_lines / n_lines", 0.1),
-    "word_length": ("word_chars / n_words", 1.0),
+    "symbols_per_word": ("n_symbols / n_words", 0.1, math.inf),
+    "repeated_line_share": ("n_dup_lines / n_lines", 0.4, 1.0),
+    "word_length": ("word_chars / n_words", 4.0, math.inf),
 }
 
 
@@ -77,24 +80,29 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def limits(measured: DataFrame, width: float = 4.0, least: int = 100) -> DataFrame:
+def limits(measured: DataFrame, width: float = 7.0, least: int = 100) -> DataFrame:
     """Upper limit of each measure by ``lang`` and ``source``.
 
+    A limit lies ``width`` times as far above the median as the upper quartile.
+    With 7, about one in 850,000 values of a normal distribution is above it.
+    It stays below a measure's greatest value, half way from the median at most.
+
     ``measured`` has ``lang, source`` and the columns of ``COUNTS``.  Only
     documents that pass the fixed rules count.  Groups with fewer than
     ``least`` of them use their language's limits, and languages with fewer
     use those of all documents.
     """
     sound = measured.where(~base_failed())
-    sketches = [F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()]
+    sketches = [F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, *_) in MEASURES.items()]
     groups = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches)
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
 
     def bounds(frame: DataFrame, *keys: Column) -> DataFrame:
         found = []
-        for name, (_, spread) in MEASURES.items():
-            middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.9))
-            found.append((middle + width * F.greatest(high - middle, F.lit(spread))).alias(name))
+        for name, (_, distance, greatest) in MEASURES.items():
+            middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
+            limit = middle + F.greatest(width * (high - middle), F.lit(distance))
+            found.append(F.least(limit, (middle + F.lit(greatest)) / 2).alias(name))
         return frame.select(*keys, "n", F.struct(*found).alias("_limits"))
 
     own = bounds(groups, F.col("lang"), F.col("source"))
@@ -117,13 +125,13 @@ def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     joined = measured.join(bounds, F.col("lang").eqNullSafe(F.col("_for_lang"))
                            & F.col("source").eqNullSafe(F.col("_for_source")), "left")
     over = F.lit(False)
-    for name, (value, _) in MEASURES.items():
+    for name, (value, *_) in MEASURES.items():
         over |= F.coalesce((F.col("n_words") > 0) & (F.expr(value) > F.col(f"_limits.{name}")), F.lit(False))
     return (joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~over)
             .drop("_for_lang", "_for_source", "_limits"))
 
 
-def keep_good(docs: DataFrame, width: float = 4.0, least: int = 100) -> DataFrame:
+def keep_good(docs: DataFrame, width: float = 7.0, least: int = 100) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns.
 
     Texts are measured twice, once for the limits and once for the verdict:

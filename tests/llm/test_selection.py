@@ -33,6 +33,26 @@ def test_limits_follow_the_source(spark):
     assert quality_rules.keep_good(docs).where("source = 'tables'").count() == 300
 
 
+def test_junk_does_not_move_its_limits(spark):
+    """A fifth of a made-up source has a symbol in every third word or repeats most of its lines."""
+    lines = ["\n".join(prose(k * 10 + line, 10) for line in range(10)) for k in range(300)]
+    junk = {k: text + " #" * 50 if k % 2 else text + "\nyes" * 40 for k, text in enumerate(lines) if k % 10 < 2}
+    repeated = {k: text + "\nyes\nyes\nno\nno\nno" for k, text in enumerate(lines) if k % 10 > 5}  # as is normal there
+    docs = spark.createDataFrame([(k, junk.get(k, repeated.get(k, text)), "en", "a") for k, text in enumerate(lines)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {row.doc_id for row in quality_rules.keep_good(docs).collect()} == set(range(300)) - set(junk)
+
+
+def test_verdicts_agree_with_labels(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    kept = quality_rules.keep_good(docs).select("doc_id", F.lit(True).alias("kept"))
+    long_enough = docs.where("size(split(trim(text), '\\\\s+')) >= 20").select("doc_id")
+    share = {row.quality: row.share for row in long_enough.join(labels, "doc_id").join(kept, "doc_id", "left").groupBy("quality").agg(
+        F.avg(F.coalesce("kept", F.lit(False)).cast("int")).alias("share")).collect()}
+    assert share[0] < 0.1 and share[1] > 0.95
+
+
 def test_odd_rows(odd_documents, no_documents):
     kept = quality_rules.keep_good(odd_documents)
     assert kept.schema.names == odd_documents.schema.names
