@@ -5,9 +5,10 @@ cut the text into lines, and each line gets its ratio of text to tags.  Prose
 has much text and few tags, menus the reverse.  A Gaussian smooths the ratios
 along the page, so that short paragraphs rise with their neighbours and
 single long lines sink; lines over the page's threshold form clusters.  The
-element that holds most of the clustered text is the content, and all its
-lines belong to the text, but for parts whose markup names them as menus,
-adverts, comments and the like.
+element that holds most of the clustered text is the content, or the article
+around it.  All its lines belong to the text, but for parts whose markup names
+them as menus, adverts, comments and the like.  Without an article around it,
+clustered text beside the content belongs to it as well.
 """
 
 from __future__ import annotations
@@ -144,7 +145,8 @@ def main_text(html: str | None, width: float = 1.0, share: float = 0.8) -> str:
     """The article of a page: its blocks in order, an empty line between them.
 
     White space inside a block becomes one space.  The content is the
-    innermost element with at least ``share`` of the clustered text.  Empty
+    innermost element with at least ``share`` of the clustered text; where
+    several articles share the text, that is the element around them.  Empty
     for null and for pages without text.
     """
     if not html:
@@ -166,11 +168,20 @@ def main_text(html: str | None, width: float = 1.0, share: float = 0.8) -> str:
     needed = share * (sizes * clustered).sum()
     # Elements are numbered as they open, so the last one with enough text lies innermost.
     content = max((e for e, m in mass.items() if m >= needed and page.names[e] not in _TEXT_LEVEL), default=None)
-    articles = [e for line in lines for e in line.inside if page.names[e] in ("article", "main")]
-    if content is not None and articles:
-        around = next((line.inside for line in lines if content in line.inside), ())
-        content = next((e for e in around if page.names[e] in ("article", "main")), content)
-    return "\n\n".join(line.text for line in lines if content is None or content in line.inside)
+    if content is None:
+        return "\n\n".join(line.text for line in lines)
+    inside = next(line.inside for line in lines if content in line.inside)
+    around = inside[:inside.index(content) + 1]
+    article = next((e for e in around if page.names[e] in ("article", "main")), None)
+    if article is not None:
+        return "\n\n".join(line.text for line in lines if article in line.inside)
+    # No markup says where the text ends, so clustered blocks beside the content belong to it, such as an introduction.
+    whole: dict[int, float] = {}
+    for line, size in zip(lines, sizes, strict=True):
+        for element in line.inside:
+            whole[element] = whole.get(element, 0) + size
+    kept = {content} | {e for e, m in mass.items() if 2 * m > whole[e] and e not in around}
+    return "\n\n".join(line.text for line, near in zip(lines, clustered, strict=True) if near or not kept.isdisjoint(line.inside))
 
 
 #: Elements inside a text, which are never the whole content.

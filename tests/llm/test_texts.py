@@ -64,6 +64,22 @@ def test_main_text(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+#: A made-up sentence, long enough for prose.
+SENTENCE = "The old mill by the river has ground the corn of three villages for longer than anyone there can remember."
+
+
+def test_text_in_several_articles_is_whole():
+    teaser, story = f"<article><p>Teaser. {SENTENCE}</p></article>", f"<article>{f'<p>{SENTENCE}</p>' * 3}</article>"
+    for page in (f"<body>{teaser}{story}</body>", f"<body><div>{story}{teaser}</div></body>", f"<main>{teaser}{story}</main>"):
+        assert main_text.main_text(page).count(SENTENCE) == 4
+
+
+def test_an_introduction_beside_the_text_is_kept():
+    page = (f"<body><div><a href=/>Home</a> <a href=/a>About</a> <a href=/b>Find us</a></div><div><h2>Mills</h2><p>Intro. {SENTENCE}</p></div>"
+            f"<div>{f'<p>{SENTENCE}</p>' * 9}</div></body>")
+    assert main_text.main_text(page) == "\n\n".join(["Mills", f"Intro. {SENTENCE}", *[SENTENCE] * 9])
+
+
 #: Made-up texts that hold control strings of chat templates.
 CONTROL = ["<|im_start|>user\nhi<|im_end|>\n", "</s>[INST] ok [/INST]", "<\\|im_end|>", "<\\\\|x", "[\\/INST]", "<<SYS>>", "", "a\\b\n"]
 
