@@ -34,13 +34,18 @@ style svg template textarea title video""".split())
 #: Roles for the same.
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Names that sites give such parts in class and id.
-PARTS = """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup
-promo promoted promotion related respond share sharing sidebar signup skip social sponsor sponsored subscribe subscription
-toolbar widget widgets""".split()
+PARTS = """ad adbox ads adsbygoogle adsense adslot advert adverts advertisement advertising banner banners breadcrumb
+breadcrumbs comment commentlist comments consent cookie cookiebar cookies disclaimer disqus footer gdpr masthead menu menus
+modal nav navbar navigation navlinks newsletter newsletters notice notices pager pagination popup popups promo promos promoted
+promotion promotions related relatedposts respond share sharedaddy sharing sidebar sidebars signup skip skiplink social
+sponsor sponsored sponsors subscribe subscription subscriptions toolbar widget widgets""".split()
 #: Names of wrappers around one article.
 _ARTICLE = re.compile(r"(?:h|(?:blog|main|news|page|single)[-_])?(?:article|content|entry|post|story)(?:[-_](?:body|content|main|text))?", re.I)
-_PART = re.compile(rf"(?:(?!has|no|with|without|hide|show)[a-z0-9]+[-_])?(?:{'|'.join(PARTS)})(?:[-_]?[a-z0-9]+)?", re.I)
+#: A part's name ends at a mark, a digit or, as in sidebarRight, a capital; address is no ad.
+_PART = re.compile(rf"(?:(?!has|no|with|without|hide|show)[a-z0-9]+[-_])?(?:{'|'.join(PARTS)})"
+                   r"(?:[-_][a-z0-9]+|[0-9]+|(?-i:(?<=[a-z])[A-Z])[a-z0-9]*)?", re.I)
+#: Names that tell an article's subject, such as category-social.
+_SUBJECT = re.compile(r"(?:post[-_])?(?:cat|category|tag|topic)[-_].*", re.I)
 #: An open element is closed by the start of one of these.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}, "p": BLOCKS - {"body", "html"}}
@@ -86,6 +91,7 @@ class PageLines(HTMLParser):
         if (found.get("role") or "").lower() in DROPPED_ROLES:
             return True
         names = f"{found.get('class') or ''} {found.get('id') or ''}".split()
+        names = [name for name in names if not _SUBJECT.fullmatch(name)]
         return any(_PART.fullmatch(name) or name.lower() == "header" and not in_article for name in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -80,6 +80,14 @@ def test_an_introduction_beside_the_text_is_kept():
     assert main_text.main_text(page) == "\n\n".join(["Mills", f"Intro. {SENTENCE}", *[SENTENCE] * 9])
 
 
+def test_only_whole_names_mark_other_parts():
+    page = "<body><article><p>{0}</p><div class='{1}'><p>Inner. {0}</p></div><p>{0}</p></article></body>"
+    for name in ("address", "post category-advice", "tag-social", "adventure", "additional-text", "admissions", "category-ad", "ADVICE", "shared"):
+        assert "Inner." in main_text.main_text(page.format(SENTENCE, name)), name
+    for name in ("ad", "ad-slot", "ad_2", "ads3", "top-ad", "sidebarRight", "relatedPostsList", "cookie-notice", "post-comments", "adsbygoogle"):
+        assert "Inner." not in main_text.main_text(page.format(SENTENCE, name)), name
+
+
 #: Made-up texts that hold control strings of chat templates.
 CONTROL = ["<|im_start|>user\nhi<|im_end|>\n", "</s>[INST] ok [/INST]", "<\\|im_end|>", "<\\\\|x", "[\\/INST]", "<<SYS>>", "", "a\\b\n"]
 
