@@ -46,6 +46,7 @@ _PART = re.compile(rf"(?:(?!has|no|with|without|hide|show)[a-z0-9]+[-_])?(?:{'|'
                    r"(?:[-_][a-z0-9]+|[0-9]+|(?-i:(?<=[a-z])[A-Z])[a-z0-9]*)?", re.I)
 #: Names that tell an article's subject, such as category-social.
 _SUBJECT = re.compile(r"(?:post[-_])?(?:cat|category|tag|topic)[-_].*", re.I)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.S)
 #: An open element is closed by the start of one of these.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}, "p": BLOCKS - {"body", "html"}}
@@ -125,6 +126,13 @@ class PageLines(HTMLParser):
             if self.open[at][0] in ("article", "main", "body", "table") and tag not in BLOCKS:
                 return  # a stray end tag closes nothing outside
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at ``i``; an open one lasts to the end of the page."""
+        if any(name in ("textarea", "title") for name, *_ in self.open):
+            return i + 4  # only text there
+        found = _COMMENT.match(self.rawdata, i)
+        return found.end() if found else len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.words.append(data)
@@ -139,10 +147,7 @@ def smooth(values: np.ndarray, width: float) -> np.ndarray:
 
 
 def _without_open_end(html: str) -> str:
-    """``html`` without a comment or tag that the page's end cuts off."""
-    at = html.rfind("<!--")
-    if at >= 0 and "-->" not in html[at:]:
-        return html[:at]
+    """``html`` without a tag that the page's end cuts off."""
     at = html.rfind("<")
     return html[:at] if at >= 0 and ">" not in html[at:] and re.match(r"</?[a-zA-Z]|<!|</?$", html[at:at + 3]) else html
 

@@ -88,6 +88,15 @@ def test_only_whole_names_mark_other_parts():
         assert "Inner." not in main_text.main_text(page.format(SENTENCE, name)), name
 
 
+def test_open_comments_end_where_they_are_no_comments():
+    page = "<html><head>{}</head><body><article><p>" + SENTENCE + "</p>{}</article></body></html>"
+    for head in ("<script><!-- a()</script>", "<style><!-- p {}</style>", "<title>What <!-- means</title>", "<meta content='<!--'>", "<!-->", "<!-- x -->"):
+        assert main_text.main_text(page.format(head, "")) == SENTENCE, head
+    assert main_text.main_text(page.format("", "<textarea><!-- </textarea><p>End.</p>")) == f"{SENTENCE}\n\nEnd."
+    assert main_text.main_text(page.format("", "<!-- never closed <p>Hidden.</p>")) == SENTENCE
+    assert main_text.main_text(f"<article><p>{SENTENCE}</p><p>Seen.</p><a href='x") == f"{SENTENCE}\n\nSeen."
+
+
 #: Made-up texts that hold control strings of chat templates.
 CONTROL = ["<|im_start|>user\nhi<|im_end|>\n", "</s>[INST] ok [/INST]", "<\\|im_end|>", "<\\\\|x", "[\\/INST]", "<<SYS>>", "", "a\\b\n"]
 
