@@ -216,6 +216,67 @@ KINDS: dict[str, tuple[str, Callable[[Permutation, str], str | None]]] = {
 }
 
 
+#: Length of a bank account number by country.
+BANK_LENGTHS = {country: int(size) for size, *countries in map(str.split, """15 NO
+16 BE
+18 DK FI FK FO GL NL SD
+19 MK SI
+20 AT BA EE KZ LT LU MN XK
+21 CH HR LI LV
+22 BG BH CR DE GB GE IE ME RS VA
+23 AE GI IL IQ OM SO TL
+24 AD CZ ES MD PK RO SA SE SK TN VG
+25 LY PT ST
+26 IS TR
+27 BI DJ FR GR IT MC MR SM
+28 AL AZ BY CY DO GT HN HU LB NI PL SV
+29 BR EG PS QA UA
+30 JO KW MU YE
+31 MT SC
+32 LC
+33 RU""".splitlines()) for country in countries}
+
+
+_CARD_FORM = re.compile(r"[2-6](?:[0-9]{12,18}|[0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?P<long>\1[0-9]{3})?"
+                        r"|[0-9]{6}\1[0-9]{4,5}|[0-9]{3}\1[0-9]{3}\1[0-9]{3}))")
+
+
+def card_form(found: str) -> int | None:
+    """A security code after the number looks like the end of a longer one, so that comes second."""
+    match = _CARD_FORM.fullmatch(found)
+    return match and int(match["long"] is not None)
+
+
+def bank_form(found: str) -> int | None:
+    size = len(found.replace(" ", ""))
+    return 0 if size == BANK_LENGTHS.get(found[:2], size) else None
+
+
+#: Kinds whose values may run on into what stands beside them, such as a
+#: card's security code.  Parts of a match must have one of the usual forms,
+#: or columns of numbers would hold many values by chance; the function gives
+#: a form's turn, or None.
+RUNNING_ON: dict[str, Callable[[str], int | None]] = {"bank": bank_form, "card": card_form, "phone": lambda found: 0}
+LONGEST = 80  # characters; no value of these kinds is longer
+_BREAK = re.compile("[ .-]+")
+
+
+def parts(pattern: re.Pattern, text: str, start: int, end: int, form: Callable[[str], int | None]) -> list[tuple[int, int]]:
+    """Where a value may stand in the match from ``start`` to ``end``, the likeliest first.
+
+    It starts and ends at separators, and may end after the match.
+    """
+    found = []
+    for a in [start, *(m.end() for m in _BREAK.finditer(text, start, end))]:
+        near = text[a:a + LONGEST]
+        if match := pattern.match(near):
+            for b in [match.end(), *(m.start() for m in reversed(list(_BREAK.finditer(match[0]))))]:
+                turn = form(near[:b])
+                if turn is not None and pattern.fullmatch(near[:b]):
+                    found.append((turn, a, a + b))
+    return [(a, b) for _, a, b in sorted(found, key=lambda part: part[0])] + [(start, end)]
+
+
 class Pseudonymizer:
     """Replaces the personal data of one text after another under one key."""
 
@@ -233,14 +294,18 @@ class Pseudonymizer:
         for kind, (pattern, replace) in zip(KINDS, self.patterns, strict=True):
             if kind == "mail" and not has_at or kind not in ("mail", "secret") and not has_digit:
                 continue
-            for match in pattern.finditer(text):
-                at = match.lastgroup or 0  # a named group is the part to replace
-                start, end = match.span(at)
-                if any(start < b and a < end for a, b, _ in taken):
-                    continue
-                new = replace(self.permute, match[at])
-                if new is not None:
-                    taken.append((start, end, new))
+            at = 0
+            while match := pattern.search(text, at):
+                at = match.end()
+                span = match.span(match.lastgroup or 0)  # a named group is the part to replace
+                for start, end in parts(pattern, text, *span, RUNNING_ON[kind]) if kind in RUNNING_ON else [span]:
+                    if any(start < b and a < end for a, b, _ in taken):
+                        continue
+                    new = replace(self.permute, text[start:end])
+                    if new is not None:
+                        taken.append((start, end, new))
+                        at = max(end, match.start() + 1) if kind in RUNNING_ON else at
+                        break
         out, done = [], 0
         for start, end, new in sorted(taken):
             out += text[done:start], new
@@ -253,7 +318,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     Covers card, bank, phone and social security numbers, IPv4 addresses,
     dates, mail addresses and secrets such as passwords and access keys.
-    Numbers that fail their format's checks stay as they are.  Null and
+    Numbers of which no part passes its format's checks stay as they are.  Null and
     empty texts stay; all other columns are untouched.
     """
     replace = Pseudonymizer(key)

@@ -31,6 +31,17 @@ def test_pseudonyms_keep_their_format():
     assert date.fromisoformat(replace(VALUES[5])[0])
 
 
+def test_values_beside_other_numbers():
+    """Made-up values, each followed or preceded by what could be more of it."""
+    replace = pseudonyms.Pseudonymizer(b"key")
+    for value, text in [("4111111111111111", "{} 123"), ("4111111111111111", "{} 12/27"), ("4111 1111 1111 1111", "{} 123"),
+                        ("4111111111111111", "No. 12 {}"), ("4111 1111 1111 1111", "12 34 567 {}"), ("4111111111111111", "1.2.3.4 {}"),
+                        ("DE89370400440532013000", "{} BIC COBADEFFXXX"), ("DE89 3704 0044 0532 0130 00", "AB12 {} BIC"),
+                        ("415-555-2671", "12 {}")]:
+        new = replace(value)[0]
+        assert new != value and new in replace(text.format(value))[0], text
+
+
 def test_other_numbers_stay():
     text = "Version 1.2.3.4567, order 4111111111111112, 300.1.1.1, 2021-02-30, 12345 and 3.14159 at x@y."
     assert pseudonyms.Pseudonymizer(b"key")(text) == (text, 0)
