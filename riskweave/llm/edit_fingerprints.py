@@ -114,7 +114,7 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     return map_batches(docs, schema, convert)
 
 
-def bands_for(count: int, least: float, found: float = 0.96, full: int = 512) -> tuple[int, int]:
+def bands_for(count: int, least: float, found: float = 0.9999, full: int = 512) -> tuple[int, int]:
     """The number of bands and of digits in each.
 
     A band of more digits spreads ``count`` fingerprints over more buckets,
@@ -133,8 +133,8 @@ def near_groups(prints: DataFrame, least: float = 0.8, seed: int = 1) -> DataFra
 
     ``prints`` has ``doc_id`` and ``fingerprint``.  Each band samples digits
     of the fingerprints; texts that agree in all of a band's are compared by
-    their whole fingerprints.  A pair just at ``least`` shares a band with a
-    probability of 0.96, closer ones nearly always.
+    their whole fingerprints.  Of pairs just at ``least``, about 1 in 10,000
+    share no band, 3 in 10,000 among a hundred million texts; of closer ones, fewer.
     """
     checkpoint_root(prints.sparkSession)
     draw = random.Random(seed)

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import xxhash
 
 from riskweave.llm import edit_fingerprints, simhash
@@ -76,6 +77,23 @@ def test_fingerprints_follow_edits():
     assert edit_fingerprints.likeness(same, near) > 0.7 > 0.3 > edit_fingerprints.likeness(same, other)
 
 
+def test_pairs_just_near_enough_are_grouped(spark):
+    """Made-up fingerprints in pairs that differ in as many bits as a link allows."""
+    draw = random.Random(4)
+    codes = []
+    for _ in range(1000):
+        code = draw.getrandbits(256)
+        codes += ["%064x" % code, "%064x" % (code ^ sum(1 << bit for bit in draw.sample(range(256), 25)))]
+    prints = spark.createDataFrame(list(enumerate(codes)), "doc_id long, fingerprint string")
+    group = {row.doc_id: row.group_id for row in edit_fingerprints.near_groups(prints).collect()}
+    # All pairs are compared here: only those made above are near.
+    rows = np.unpackbits(np.array([list(bytes.fromhex(code)) for code in codes], np.uint8), axis=1).astype(np.float32)
+    apart = rows @ (1 - rows.T) + (1 - rows) @ rows.T
+    near = {(int(a), int(b)) for a, b in np.argwhere(apart <= 25) if a < b}
+    assert len(near) == 1000
+    assert sum(group[a] != group[b] for a, b in near) <= 1
+
+
 def test_near_edits_are_grouped(spark, odd_documents, no_documents):
     prints = edit_fingerprints.add_fingerprints(odd_documents.select("doc_id", "text"), {"text": "fingerprint"}).checkpoint()
     found = {row.doc_id: row.group_id for row in edit_fingerprints.near_groups(prints).collect()}
