@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import main_text, mixing, packing, passages, pseudonyms, quality_rules, simhash, token_store
+from riskweave.llm import exact_copies, main_text, mixing, packing, passages, pseudonyms, quality_rules, simhash, token_store
 from riskweave.session import checkpoint_root, job_folder
 
 #: Weights of the sources in turn, by name.
@@ -80,3 +80,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     planned = mixing.plan_mix(documents(spark, root), SOURCE_WEIGHTS, share=1.5, most=2.0)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's copies and which of them stays."""
+    return exact_copies.find_copies(documents(spark, root))
