@@ -49,15 +49,6 @@ def assemble_population(profiles: DataFrame, ids: DataFrame, key: str = "user",
     return labelled.unionByName(listed)
 
 
-def population_order(population: DataFrame) -> list:
-    """Sort expressions of population order: part, list position, profile position."""
-    return [
-        F.when(F.col("source") == "labelled", 0).otherwise(1),
-        F.col("list_seq").asc_nulls_first(),
-        F.col("profile_seq").asc_nulls_first(),
-    ]
-
-
 def split_by_label(population: DataFrame, label: str = LABEL) -> DataFrame:
     """Tag each population row ``train`` (label known) or ``score``."""
     return population.withColumn("part", F.when(F.col(label).isNotNull(), "train").otherwise("score"))
@@ -89,14 +80,6 @@ def table_shapes(named: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     return out
 
 
-def union_batches(dfs: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def dedup_keep_first(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep each key's row with the lowest ``order`` (not an arbitrary one).
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskweave.session import job_folder
-from riskweave.sources.tables import load, path_exists
+from riskweave.sources.schemas import SCHEMAS
+from riskweave.sources.tables import csv_scan, csv_scan_headerless, load, path_exists, table_path
 
 LANE = "lane"
 
@@ -67,3 +69,23 @@ def ingest_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
 def ingest_score_list(spark: SparkSession, root: str) -> DataFrame:
     """The accounts to score, in list order, repeats and null users kept."""
     return load(spark, root, "score_list")
+
+
+def load_raw_files(spark: SparkSession, requests: dict[int, str], profiles: dict[int, str], score_list: str,
+                   out_dir: str | None = None) -> str:
+    """Load the daily request and profile files and the headerless score list from CSV.
+
+    ``requests`` and ``profiles`` map batch numbers to files or folders of
+    files.  Writes the three tables, with every record's position in the
+    stacked files as ``row_seq``, to a folder that all jobs can take as their
+    ``root`` and returns it.
+    """
+    out_dir = out_dir or job_folder(spark, "raw_files")
+
+    def declared(name: str) -> T.StructType:
+        return T.StructType([f for f in SCHEMAS[name].fields if f.name not in ("row_seq", "batch")])
+
+    for name, paths in (("account_requests", requests), ("account_profiles", profiles)):
+        csv_scan(spark, paths, declared(name)).write.parquet(table_path(out_dir, name))
+    csv_scan_headerless(spark, score_list, declared("score_list")).write.parquet(table_path(out_dir, "score_list"))
+    return out_dir

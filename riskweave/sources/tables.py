@@ -7,9 +7,12 @@ only what they use and Catalyst narrows the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from riskweave.sources.schemas import SCHEMAS
 
@@ -45,58 +48,66 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), SCHEMAS[name], name)
 
 
-def csv_scan(spark: SparkSession, paths: list[str] | str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """Read CSV files with a header, stacked in path order.
+#: Fields that mean a missing value, quoted or not; all other text is kept as it is.
+MISSING_TEXT = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                "NULL", "NaN", "n/a", "nan", "null"]
+
+
+def union_batches(dfs: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates."""
+    return reduce(DataFrame.unionByName, dfs)
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A text column under its declared type.  Text that doesn't fit the type
+    fails the job, however the session treats casts; whole numbers may end in
+    ``.0``, as files of columns with gaps often have them."""
+    text = F.when(F.col(f"`{name}`").isin(MISSING_TEXT), None).otherwise(F.col(f"`{name}`"))
+    if isinstance(kind, T.StringType):
+        return text.alias(name)
+    plain = F.regexp_replace(text, r"\.0+$", "") if isinstance(kind, T.IntegralType) else text
+    value = plain.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"column {name} takes {kind.simpleString()}, not: "), text)).cast(kind)
+    return F.when(value.isNull() & text.isNotNull(), wrong).otherwise(value).alias(name)
 
-    ``row_seq`` numbers the lines in file order: files keep their order in
-    ``paths``, and lines their order inside each file (the id taken at the
-    scan grows with the split offset and the position in the split).  Text
-    that means missing (empty, NA, null, NaN) becomes SQL null.
+
+def csv_scan(spark: SparkSession, paths: dict[int, str], schema: T.StructType, header: bool = True,
+             quoted_breaks: bool = True, line_end: str = "\n") -> DataFrame:
+    """Read CSV files under ``schema`` and stack them by their batch number.
+
+    ``paths`` maps each batch number to a file, or to a folder whose files
+    follow each other by name.  With a header, columns are found by name and
+    others are left out; without, fields take the declared columns in turn.
+    Adds ``row_seq``, the record's position in the stack from 1, and
+    ``batch``.
+
+    Spark can't split a file whose quoted fields may hold line breaks, so such
+    a delivery should come in many files.  ``quoted_breaks=False`` lets it
+    split files that have none.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = []
-    for position, path in enumerate(paths):
-        reader = spark.read.option("header", header).option("mode", "FAILFAST")
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        part = reader.csv(path)
-        part = part.select(
-            F.lit(position).cast("long").alias("_file"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_mono"),
-            *[F.col(f"`{c}`") for c in part.columns],
-        )
-        frames.append(part)
-    stacked = frames[0]
-    for part in frames[1:]:
-        stacked = stacked.unionByName(part)
-    values = [c for c in stacked.columns if not c.startswith("_")]
-    missing_text = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
-    cleaned = []
-    for field in stacked.schema.fields:
-        if field.name not in values:
-            continue
-        column = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            column = F.when(F.trim(column).isin(missing_text), F.lit(None)).otherwise(column)
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            column = F.when(F.isnan(column), F.lit(None)).otherwise(column)
-        cleaned.append(column.alias(field.name))
-    from riskweave.operators.ordering import positions
-
-    keyed = stacked.select("_file", "_path", "_block", "_mono", *cleaned)
-    numbered = positions(keyed, [], ["_file", "_path", "_block", "_mono"], out="row_seq")
-    return numbered.select("row_seq", *values)
-
-
-def csv_scan_headerless(spark: SparkSession, path: str, names: list[str],
-                        schema: T.StructType | None = None) -> DataFrame:
-    """Read a headerless CSV under the supplied column names, in line order."""
-    if schema is None:
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return csv_scan(spark, path, schema=schema, header=False)
+    names, parts = [f.name for f in schema.fields], []
+    options = {"header": header, "multiLine": quoted_breaks, "escape": '"', "lineSep": line_end, "mode": "FAILFAST", "enforceSchema": False}
+    for batch, path in sorted(paths.items()):
+        present = spark.read.options(**options).csv(path).columns if header else names
+        if missing := [name for name in names if name not in present]:
+            raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
+        text = spark.read.options(**options).schema(T.StructType([T.StructField(name, T.StringType()) for name in present])).csv(path)
+        parts.append(text.select(F.lit(batch).cast("int").alias("batch"), F.col("_metadata.file_path").alias("_path"),
+                                 F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
+                                 *[_typed(f.name, f.dataType) for f in schema.fields]))
+    stacked = union_batches(parts)
+    # Each task reads a stretch of a file from its start on, so positions only need the number of records in earlier stretches.
+    stretch = ["batch", "_path", "_block"]
+    sizes = stacked.groupBy(*stretch).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)  # one row per stretch
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    position = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return stacked.join(F.broadcast(sizes), stretch).select(position.alias("row_seq"), "batch", *names)
+
+
+def csv_scan_headerless(spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\n") -> DataFrame:
+    """Read a CSV file without a header under the declared columns, with ``row_seq`` from 1."""
+    return csv_scan(spark, {1: path}, schema, header=False, line_end=line_end).drop("batch")
 
 
 def csv_sink(df: DataFrame, path: str, cols: list[str], single_file: bool = False,
@@ -112,10 +123,6 @@ def csv_sink(df: DataFrame, path: str, cols: list[str], single_file: bool = Fals
     out.write.mode(mode).option("header", False).csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
