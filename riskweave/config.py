@@ -70,26 +70,31 @@ class EmbeddingSettings:
 class TrainingSettings:
     """Boosted-tree settings of the risk model.
 
-    ``max_rounds`` is the tree budget per fold; the best prefix of trees is
-    chosen by held-out AUC with ``patience`` rounds of patience.
+    A fold model stops after ``patience`` rounds without a higher held-out
+    AUC, or after ``max_rounds``, and keeps its best number of trees.
+    Models grow in ``parallel_fits`` groups, so that small jobs overlap, in tasks of ``task_rows`` rows at least.
+    Features are cut into ``max_bins`` bins at quantiles over ``binned_rows`` rows.
+    ``feature_share`` and ``subsampling_rate`` are drawn anew for each tree; a
+    leaf has a sum of ``p * (1 - p)`` over its rows of ``min_leaf_weight`` at least.
     """
 
     folds: int = 10
     fold_seed: int = 546789
-    max_rounds: int = 40
+    max_rounds: int = 120
     patience: int = 100
     step_size: float = 0.08
     max_depth: int = 7
     subsampling_rate: float = 0.9
-    feature_subset: str = "0.8"
+    feature_share: float = 0.8
     max_bins: int = 32
-    min_instances_per_node: int = 1
+    binned_rows: int = 20_000
+    reg_lambda: float = 0.3
+    min_leaf_weight: float = 1.0
     cut: float = 0.4
     target_prior_weight: float = 10.0
     seed: int = 7
-    # Fold models fitted at the same time; each fit is a chain of small
-    # Spark jobs, so concurrent fits keep the executors busy.
-    parallel_fits: int = 10
+    parallel_fits: int = 2
+    task_rows: int = 5000
 
 
 @dataclass(frozen=True)

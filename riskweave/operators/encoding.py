@@ -11,7 +11,7 @@ skewed partitions of a hot value otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.config import CATEGORY_COLUMNS, LABEL, MEASURES, NAN_TEXT
@@ -88,6 +88,41 @@ def target_encode(train: DataFrame, columns: list[str] | None = None, label: str
         "encoding", (F.col("positives") + F.lit(weight) * prior) / (F.col("n") + F.lit(weight)))
 
 
+def fold_target_encode(rows: DataFrame, key_cols: list[str], columns: list[str] | None = None, label: str = LABEL,
+                       fold: str = "fold", weight: float = 10.0) -> DataFrame:
+    """``key_cols``, ``fold`` and per category column its smoothed positive rate ``{column}_te``.
+
+    Rows with a fold are the training rows.  Rates are those of
+    :func:`target_encode` over the training rows of all other folds: the
+    totals of a value less what the row's own fold adds to them, so no row's
+    label affects its own rates.  Rows without a fold take the totals.  A rate
+    is null where no training row is left.  ``key_cols`` must name each row once.
+    """
+    columns = columns or CATEGORY_COLUMNS
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("positives")]
+    by_fold = {r[fold]: (r["n"], r["positives"]) for r in rows.where(F.col(fold).isNotNull()).groupBy(fold).agg(*sums).collect()}
+    n_all, positives_all = (sum(part[k] for part in by_fold.values()) for k in (0, 1))
+    prior = F.lit(positives_all / n_all if n_all else None).cast("double")
+    for own, (n, positives) in by_fold.items():
+        outside = (positives_all - positives) / (n_all - n) if n_all > n else None
+        prior = F.when(F.col(fold) == own, F.lit(outside).cast("double")).otherwise(prior)
+
+    long = unpivot_categories(rows, columns, carry=[*key_cols, fold], measures=[label])
+    within = long.where(F.col(fold).isNotNull()).groupBy("column_name", "value_text", fold).agg(*sums)
+    totals = within.groupBy("column_name", "value_text").agg(
+        F.sum("n").alias("n"), F.sum("positives").alias("positives"),
+        F.map_from_entries(F.collect_list(F.struct(fold, F.struct("n", "positives")))).alias("_own"))  # an entry per fold
+    joined = long.join(totals, ["column_name", "value_text"], "left")
+
+    def outside(name: str) -> Column:
+        own = F.when(F.col(fold).isNotNull(), F.col("_own")[F.col(fold)][name])
+        return F.coalesce(name, F.lit(0)) - F.coalesce(own, F.lit(0))
+
+    rate = (outside("positives") + F.lit(weight) * prior) / (outside("n") + F.lit(weight))
+    return joined.withColumn("_rate", rate).groupBy(*key_cols, fold).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("_rate"))).alias(f"{c}_te") for c in columns])
+
+
 def category_dictionary(df: DataFrame, columns: list[str] | None = None, measures: list[str] | None = None,
                         with_min_max: bool = False, partitions: int | None = None) -> DataFrame:
     """One dictionary keyed by ``(column_name, value_text)`` with the code,

@@ -16,10 +16,13 @@ TIME_FEATURES = ["request_num", "time_min", "time_max", "time_var", "time_max_mi
                  "diff_time_max", "diff_time_var", "diff_time_mean", "diff_time_min"]
 
 
-def categorised_population(requests: DataFrame, profiles: DataFrame, ids: DataFrame) -> DataFrame:
-    """The population with the IP prefixes and the first device, first
-    channel and last app version of each account's requests."""
+def categorised_population(requests: DataFrame, profiles: DataFrame, ids: DataFrame,
+                           extra_rows: DataFrame | None = None) -> DataFrame:
+    """The population, and ``extra_rows`` with its columns, with the IP prefixes
+    and the first device, first channel and last app version of each account's requests."""
     people = assemble_population(profiles, ids)
+    if extra_rows is not None:
+        people = people.unionByName(extra_rows)
     people = quality.ip_prefixes(people)
     attrs = sequences.first_last_attrs(requests)
     return people.join(attrs, "user", "left")
@@ -38,10 +41,7 @@ def feature_table(requests: DataFrame, profiles: DataFrame, ids: DataFrame, vect
     """
     settings = settings or FeatureSettings()
     base = categorised_population(requests, profiles, ids)
-    rows = base
-    if extra_rows is not None:
-        extra = quality.ip_prefixes(extra_rows).join(sequences.first_last_attrs(requests), "user", "left")
-        rows = base.unionByName(extra.select(*base.columns))
+    rows = base if extra_rows is None else categorised_population(requests, profiles, ids, extra_rows)
     encoded = encoding.encode_categories(rows, POPULATION_KEY, settings.categories, settings.measures,
                                          settings.with_group_min_max, partitions, dictionary_source=base)
     crossed = quality.measure_crosses(encoded, settings.measures)

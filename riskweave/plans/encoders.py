@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.config import EmbeddingSettings
+from riskweave.config import LABEL, EmbeddingSettings
 from riskweave.operators import embeddings, encoding, features, sequences
+from riskweave.operators.population import POPULATION_KEY
 from riskweave.sources.tables import load
 
 
@@ -35,6 +36,14 @@ def target_encode(spark: SparkSession, root: str) -> DataFrame:
     return encoding.target_encode(_categorised(spark, root))
 
 
+def fold_target_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed positive rates of each labelled population row's categories over
+    the other folds; accounts are dealt to ten folds by the last digit of their id."""
+    rows = _categorised(spark, root).where(F.col(LABEL).isNotNull())
+    fold = F.coalesce(F.pmod("user", F.lit(10)) + 1, F.lit(1)).cast("int")
+    return encoding.fold_target_encode(rows.withColumn("fold", fold), POPULATION_KEY)
+
+
 def target_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Request-target tokens seen at least five times."""
     return embeddings.vocabulary(load(spark, root, "account_requests"))
