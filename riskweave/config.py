@@ -50,11 +50,9 @@ NAN_TEXT = "nan"
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Word-embedding settings of a token-sequence embedding.
-
-    ``chunk`` is the length of a training sentence.  ``fit_partitions`` is the
-    number of tasks that learn at the same time; the vectors depend on it, so
-    it does not follow the number of cores.
+    """Settings of a token-sequence embedding: the length of the vectors, the
+    context window, how often a token must occur, and how many rounds and with
+    which seed vectors are learned.  ``chunk`` is the length of a sentence.
     """
 
     size: int = 64
@@ -63,7 +61,6 @@ class EmbeddingSettings:
     epochs: int = 5
     seed: int = 1
     chunk: int = 1000
-    fit_partitions: int = 8
 
 
 @dataclass(frozen=True)

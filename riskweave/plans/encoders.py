@@ -61,7 +61,7 @@ def target_word2vec(spark: SparkSession, root: str) -> DataFrame:
     """Vectors learned for request targets from time-ordered target sequences."""
     requests = load(spark, root, "account_requests")
     settings = EmbeddingSettings()
-    return embeddings.word2vec_fit(embeddings.sentences(requests, settings), settings)
+    return embeddings.token_vectors(embeddings.sentences(requests, settings), settings)
 
 
 def request_sequence_embedding(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,8 @@ def ip_sequence_embedding(spark: SparkSession, root: str) -> DataFrame:
 
 def target_context_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Counts of targets seen within five positions of each other."""
-    return embeddings.context_pairs(load(spark, root, "account_requests"))
+    settings = EmbeddingSettings()
+    return embeddings.context_pairs(embeddings.sentences(load(spark, root, "account_requests"), settings), settings)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,12 @@
+import random
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskweave.config import EmbeddingSettings
 from riskweave.operators import embeddings
+from riskweave.plans import encoders
+from riskweave.sources.tables import load
 
 
 def test_sentences_keep_every_context(spark):
@@ -20,3 +25,34 @@ def test_mean_pool_skips_unknown_tokens(spark):
     found = {r.request_user: r.embedding for r in embeddings.mean_pool(rows, vectors, 2).select(
         "request_user", F.transform("embedding", lambda v: F.round(v, 6)).alias("embedding")).collect()}
     assert found == {1: [0.666667, 1.0], 2: [0.0, 0.0]}
+
+
+def test_tokens_with_shared_contexts_are_closer(spark):
+    """Made-up targets of two kinds: accounts ask for one kind each, and target 999 stands alone."""
+    pick = random.Random(3)
+    rows = []
+    for user in range(400):
+        rows += [(len(rows) + k, user, 100 * (user % 2) + pick.randrange(12), k) for k in range(8)]
+    rows += [(len(rows) + k, 1000 + k, 999, k) for k in range(5)]
+    requests = spark.createDataFrame(rows, "row_seq long, request_user long, request_target long, request_time long")
+    settings = EmbeddingSettings(size=8)
+    vectors = {int(row.token): np.array(row.vector) for row in embeddings.token_vectors(embeddings.sentences(requests, settings), settings).collect()}
+    assert len(vectors) == 25 and not vectors.pop(999).any()
+
+    def likeness(a, b):
+        return vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+
+    same = [likeness(a, b) for a in vectors for b in vectors if a < b and (a < 100) == (b < 100)]
+    other = [likeness(a, b) for a in vectors for b in vectors if a < 100 <= b]
+    assert min(same) > max(other)
+
+
+def test_embedding_jobs(spark, data_root):
+    root = f"{data_root}/odd"
+    requests = load(spark, root, "account_requests")
+    tokens = encoders.target_word2vec(spark, root)
+    assert {row.token for row in tokens.collect()} == {row.token for row in encoders.target_vocabulary(spark, root).collect()}
+    accounts = requests.where("request_user IS NOT NULL").select("request_user").distinct()
+    for found, column, size in ((encoders.request_sequence_embedding(spark, root), "action_emb", 64), (encoders.ip_sequence_embedding(spark, root), "emb", 16)):
+        assert found.count() == accounts.count() and found.select("request_user").exceptAll(accounts).count() == 0
+        assert found.where((F.size(column) != size) | F.exists(column, lambda v: v.isNull() | F.isnan(v))).count() == 0
