@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.functions.columns import hour_start, utc_day, version_direction
+from riskweave.operators.ordering import PID, range_partitioned, running_total
 from riskweave.sources.schemas import REQUEST_VALUE_COLUMNS
 
 
@@ -63,6 +64,28 @@ def same_second_bursts(requests: DataFrame, key: str = "request_user", time: str
     return per.where(F.col("max_per_second") >= 2)
 
 
+def request_sessions(requests: DataFrame, pause: int = 60, key: str = "request_user", time: str = "request_time", seq: str = "row_seq",
+                     partitions: int | None = None) -> DataFrame:
+    """Per account its sessions: stretches of lines without more than ``pause`` seconds between two.
+
+    Lines are range-partitioned by account and time once, so that a busy
+    account spreads over many tasks; the last time and the number of sessions
+    are carried from each range to the next.
+    """
+    timed = requests.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, time, seq, "request_target", "request_ip")
+    parted = range_partitioned(timed, [key, time, seq], partitions)
+    ends = parted.groupBy(PID).agg(F.max(F.struct(key, time)).alias("_last"))
+    before = ends.select(PID, F.lag("_last").over(Window.orderBy(PID)).alias("_before"))  # one row per range
+    earlier = F.lag(time).over(Window.partitionBy(PID, key).orderBy(time, seq))
+    carried = F.when(F.col("_before")[key] == F.col(key), F.col("_before")[time])
+    linked = parted.withColumn("_earlier", earlier).join(F.broadcast(before), PID)
+    gap = F.col(time) - F.coalesce("_earlier", carried)
+    marked = linked.withColumn("_starts", F.coalesce(gap > pause, F.lit(True)).cast("int")).drop("_before", "_earlier")
+    return running_total(marked, [key], [time, seq], "_starts", "session").groupBy(key, "session").agg(
+        F.min(time).alias("start_time"), F.max(time).alias("end_time"), F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("request_target").alias("targets"), F.count_distinct("request_ip").alias("ips"))
+
+
 def app_version_usage(requests: DataFrame, version: str = "request_app_version", key: str = "request_user") -> DataFrame:
     """Lines and distinct accounts per (daily file, app version text)."""
     return requests.groupBy("batch", version).agg(

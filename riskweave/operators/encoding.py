@@ -123,6 +123,33 @@ def fold_target_encode(rows: DataFrame, key_cols: list[str], columns: list[str]
         *[F.max(F.when(F.col("column_name") == c, F.col("_rate"))).alias(f"{c}_te") for c in columns])
 
 
+def category_pair_rates(rows: DataFrame, columns: list[str] | None = None, label: str = LABEL, share: float = 0.01) -> DataFrame:
+    """Positive rate of every two values of different columns that at least ``share`` of the labelled rows hold together.
+
+    Only values that are as frequent by themselves can be part of such a pair.
+    There are at most ``1 / share`` of them in a column, so rows shrink to
+    their frequent values and are counted by these before any pairs are made.
+    """
+    columns = sorted(columns or CATEGORY_COLUMNS)
+    known = rows.where(F.col(label).isNotNull())
+    n, base = known.agg(F.count(F.lit(1)), F.avg(F.col(label).cast("double"))).first()
+    counts = unpivot_categories(known, columns).groupBy("column_name", "value_text").agg(F.count(F.lit(1)).alias("n"))
+    frequent: dict[str, list[str]] = {c: [] for c in columns}
+    for name, text, _ in counts.where(F.col("n") / n >= share).collect():
+        frequent[name].append(text)
+    texts = {c: F.coalesce(F.col(c).cast("string"), F.lit(NAN_TEXT)) for c in columns}
+    kept = known.select(label, *[F.when(texts[c].isin(frequent[c]), texts[c]).alias(c) for c in columns])
+    sums = [F.sum("rows").alias("rows"), F.sum("positives").alias("positives")]
+    alike = kept.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("positives"))
+    pairs = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(
+        F.lit(a).alias("column_a"), F.col(a).alias("value_a"), F.lit(b).alias("column_b"), F.col(b).alias("value_b")))
+        for k, a in enumerate(columns) for b in columns[k + 1:]]
+    found = alike.select("rows", "positives", F.explode(F.array_compact(F.array(*pairs))).alias("_pair")).select(
+        "rows", "positives", "_pair.*").groupBy("column_a", "value_a", "column_b", "value_b").agg(*sums)
+    rate = F.col("positives") / F.col("rows")
+    return found.where(F.col("rows") / n >= share).withColumns({"rate": rate, "lift": F.try_divide(rate, F.lit(base).cast("double"))})
+
+
 def category_dictionary(df: DataFrame, columns: list[str] | None = None, measures: list[str] | None = None,
                         with_min_max: bool = False, partitions: int | None = None) -> DataFrame:
     """One dictionary keyed by ``(column_name, value_text)`` with the code,

@@ -52,3 +52,29 @@ def groups(pairs: DataFrame, node: str, link: str, min_size: int = 2) -> DataFra
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes.where(F.col("group_size") >= min_size), "label")
             .select(node, F.col("label").alias("group_id"), F.col("group_size").cast("long")))
+
+
+def spread_values(pairs: DataFrame, known: DataFrame, node: str, link: str, value: str, rounds: int = 10) -> DataFrame:
+    """Estimate ``value`` for nodes without one from those they share links with.
+
+    ``pairs`` holds distinct (node, link) rows and ``known`` a value for some
+    nodes.  Unknown nodes start at the mean of the known ones.  In each round
+    a link takes the mean of its nodes, then an unknown node the mean of its
+    links.  Returns the unknown nodes with their number of links ``links`` and
+    ``value``, which is null if no node with links is known.
+
+    What known nodes give to a link never changes and is summed once; a link
+    with millions of nodes is one row of sums, never a list of pairs.
+    """
+    checkpoint_root(pairs.sparkSession)
+    edges = pairs.join(known.select(node, value), node, "left").checkpoint()
+    fixed = edges.where(F.col(value).isNotNull()).groupBy(link).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    start = edges.where(F.col(value).isNotNull()).select(node, value).distinct().agg(F.avg(value)).first()[0]
+    free = edges.where(F.col(value).isNull()).select(node, link).join(fixed, link, "left").select(
+        node, link, F.coalesce("_sum", F.lit(0.0)).alias("_sum"), F.coalesce("_n", F.lit(0)).alias("_n")).checkpoint()
+    current = free.groupBy(node).agg(F.count(F.lit(1)).alias("links")).withColumn(value, F.lit(start).cast("double"))
+    for _ in range(rounds):
+        means = free.join(current, node).groupBy(link).agg(
+            ((F.first("_sum") + F.sum(value)) / (F.first("_n") + F.count(F.lit(1)))).alias(value))
+        current = free.join(means, link).groupBy(node).agg(F.count(F.lit(1)).alias("links"), F.avg(value).alias(value)).checkpoint()
+    return current

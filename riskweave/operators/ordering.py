@@ -41,37 +41,34 @@ def _key(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols]) if cols else F.lit(0)
 
 
-def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "pos",
-              partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 0-based position of each row within its group in
-    ``order_cols`` order (ties broken by the order columns only, so pass a
-    unique tiebreaker).  With no ``group_cols`` the position is global.
+def running_total(parted: DataFrame, group_cols: list[str], order_cols: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group up to this one, in ``order_cols`` order.
 
-    Nulls in order columns sort first; prepare sort keys accordingly.
+    ``parted`` comes from :func:`range_partitioned` by group and order columns
+    and keeps its partition tag.
     """
-    sort_cols = list(group_cols) + list(order_cols)
-    parted = range_partitioned(df, sort_cols, partitions)
-    local_w = Window.partitionBy(PID, *group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    local = parted.withColumn("_local", F.row_number().over(local_w) - 1)
+    local_w = Window.partitionBy(PID, *group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = parted.withColumn("_local", F.sum(value).over(local_w))
 
-    # Per range partition: first and last group and the row count of the last
+    # Per range partition: first and last group and the total of the last
     # group.  One row per non-empty partition.
     summary = (
         parted.groupBy(PID)
         .agg(F.min(_key(group_cols)).alias("_first_g"), F.max(_key(group_cols)).alias("_last_g"))
     )
-    last_counts = (
+    last_totals = (
         parted.withColumn("_g", _key(group_cols))
         .join(summary.select(PID, "_last_g"), on=PID)
         .where(F.col("_g") == F.col("_last_g"))
-        .groupBy(PID).agg(F.count(F.lit(1)).alias("_cnt_last"))
+        .groupBy(PID).agg(F.sum(value).alias("_total_last"))
     )
-    summary = summary.join(last_counts, on=PID, how="left")
-    # Running count of each group over the partitions where it is the last
+    summary = summary.join(last_totals, on=PID, how="left")
+    # Running total of each group over the partitions where it is the last
     # group; a group's rows are contiguous in range order.
     run_w = Window.partitionBy("_last_g").orderBy(PID).rowsBetween(Window.unboundedPreceding, 0)
     order_w = Window.orderBy(PID)  # over at most one row per range partition
-    summary = summary.withColumn("_run", F.sum("_cnt_last").over(run_w))
+    summary = summary.withColumn("_run", F.sum("_total_last").over(run_w))
     summary = summary.withColumn("_prev_last_g", F.lag("_last_g").over(order_w))
     summary = summary.withColumn("_prev_run", F.lag("_run").over(order_w))
     offsets = summary.select(
@@ -79,11 +76,21 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], out:
         F.when(F.col("_prev_last_g") == F.col("_first_g"), F.col("_prev_run")).otherwise(F.lit(0)).alias("_offset"),
     )
     joined = local.join(F.broadcast(offsets), on=PID, how="left")
-    result = joined.withColumn(
-        out,
-        (F.col("_local") + F.when(_key(group_cols) == F.col("_first_g"), F.col("_offset")).otherwise(F.lit(0))).cast("long"),
-    )
-    return result.drop(PID, "_local", "_first_g", "_offset")
+    total = F.col("_local") + F.when(_key(group_cols) == F.col("_first_g"), F.col("_offset")).otherwise(F.lit(0))
+    return joined.withColumn(out, total.cast("long")).drop("_local", "_first_g", "_offset")
+
+
+def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "pos",
+              partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its group in
+    ``order_cols`` order (ties broken by the order columns only, so pass a
+    unique tiebreaker).  With no ``group_cols`` the position is global.
+
+    Nulls in order columns sort first; prepare sort keys accordingly.
+    """
+    parted = range_partitioned(df, list(group_cols) + list(order_cols), partitions).withColumn("_one", F.lit(1))
+    numbered = running_total(parted, group_cols, order_cols, "_one", out)
+    return numbered.withColumn(out, F.col(out) - 1).drop(PID, "_one")
 
 
 def with_neighbors(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],

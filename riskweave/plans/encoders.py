@@ -44,6 +44,11 @@ def fold_target_encode(spark: SparkSession, root: str) -> DataFrame:
     return encoding.fold_target_encode(rows.withColumn("fold", fold), POPULATION_KEY)
 
 
+def category_pair_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Positive rate of every two category values that at least a hundredth of the labelled population rows share."""
+    return encoding.category_pair_rates(_categorised(spark, root))
+
+
 def target_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Request-target tokens seen at least five times."""
     return embeddings.vocabulary(load(spark, root, "account_requests"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.columns import ip_prefix
 from riskweave.operators import activity, profiling, quality, sequences
 from riskweave.session import job_folder
 from riskweave.sources.tables import load
@@ -43,6 +44,11 @@ def device_changes(spark: SparkSession, root: str) -> DataFrame:
     return activity.device_changes(_requests(spark, root))
 
 
+def request_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's sessions, which end with a pause of more than a minute."""
+    return activity.request_sessions(_requests(spark, root), pause=60)
+
+
 def same_second_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts sending several requests within one second."""
     return activity.same_second_bursts(_requests(spark, root))
@@ -183,3 +189,15 @@ def ip_linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
 
     pairs = _requests(spark, root).select("request_user", "request_ip")
     return graph.groups(pairs, "request_user", "request_ip")
+
+
+def network_risk_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of unlabelled accounts, estimated from the networks (three-part IP
+    prefixes) they share with labelled ones."""
+    from riskweave.operators import graph
+
+    lines = _requests(spark, root).where("request_user IS NOT NULL AND request_ip IS NOT NULL")
+    pairs = lines.select("request_user", ip_prefix("request_ip", 3).alias("network")).distinct()
+    known = load(spark, root, "account_profiles").where("user IS NOT NULL AND user_status IS NOT NULL").groupBy(
+        F.col("user").alias("request_user")).agg(F.avg("user_status").alias("risk"))
+    return graph.spread_values(pairs, known, "request_user", "network", "risk", rounds=10).withColumnRenamed("links", "networks")
