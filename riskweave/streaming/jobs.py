@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.columns import hour_start
 from riskweave.sources.schemas import PROFILES
-from riskweave.streaming.sinks import KeyedTableSink
+from riskweave.streaming.sinks import KeyedTableSink, SummedTableSink
 
-# Lines may arrive up to two days after their request time.
-LATENESS = "2 days"
 PROFILE_VALUES = [f.name for f in PROFILES.fields if f.name != "user"]
 REQUEST_VALUES = ["request_user", "request_target", "request_time", "request_device_type",
                   "request_app_channel", "request_app_version", "request_ip"]
@@ -32,7 +31,11 @@ def run_to_table(updates: DataFrame, checkpoint: str, table: str, keys: list[str
     catch-up run); otherwise the query keeps running on a processing-time
     trigger.  Returns the sink and the started query.
     """
-    sink = KeyedTableSink(table, keys, updates.schema)
+    return run_to_sink(updates, checkpoint, KeyedTableSink(table, keys, updates.schema), name, available_now, trigger_seconds)
+
+
+def run_to_sink(updates: DataFrame, checkpoint: str, sink: KeyedTableSink, name: str, available_now: bool = True, trigger_seconds: int = 60):
+    """As :func:`run_to_table`, with any sink for micro-batches."""
     writer = (updates.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -80,21 +83,21 @@ def request_attrs_stream(lines: DataFrame, checkpoint: str, table: str) -> DataF
     return _finish(lines.sparkSession, sink, query, ["user", "device_type", "channel", "app_version"])
 
 
-def hourly_updates(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per (hour, account): line count, with state kept while lines of that
-    hour may still arrive.  Lines without a time are left out."""
-    timed = (lines.where(F.col("request_time").isNotNull())
-             .withColumn("_event", F.timestamp_seconds("request_time"))
-             .withWatermark("_event", lateness))
-    return (timed.groupBy(F.window("_event", "1 hour").alias("_hour"), "request_user")
-            .agg(F.count(F.lit(1)).alias("lines"))
-            .select(F.unix_timestamp(F.col("_hour").getField("start")).alias("hour_start"), "request_user", "lines"))
+def hourly_counts(lines: DataFrame) -> DataFrame:
+    """Per (hour, account): line count.  Lines without a time are left out."""
+    return lines.where(F.col("request_time").isNotNull()).groupBy(hour_start("request_time").alias("hour_start"), "request_user").agg(
+        F.count(F.lit(1)).alias("lines"))
 
 
 def hourly_requests_stream(lines: DataFrame, checkpoint: str, table: str) -> DataFrame:
-    """Run the hourly stream; return lines and distinct accounts per hour."""
-    sink, query = run_to_table(hourly_updates(lines), checkpoint, table, ["hour_start", "request_user"],
-                               "hourly_requests")
+    """Run the hourly stream; return lines and distinct accounts per hour.
+
+    Counts of each micro-batch are stored and added up, without a watermark:
+    lines count however late they come, and a wrong time far ahead makes an
+    hour of its own and affects no other line.
+    """
+    sink = SummedTableSink(table, ["hour_start", "request_user"], "hour_start long, request_user long, lines long", hourly_counts)
+    _, query = run_to_sink(lines, checkpoint, sink, "hourly_requests")
     pairs = _finish(lines.sparkSession, sink, query, ["hour_start", "request_user", "lines"])
     return pairs.groupBy("hour_start").agg(
         F.sum("lines").cast("long").alias("lines"),

@@ -13,6 +13,8 @@ stay cheap on a long-running stream.  Nothing already written is removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +58,11 @@ class KeyedTableSink:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
-        values = [c for c in columns if c not in self.keys]
+        return self._merged(rows, [c for c in columns if c not in self.keys]).select(*columns)
+
+    def _merged(self, rows: DataFrame, values: list[str]) -> DataFrame:
         latest = F.max_by(F.struct(*values), F.col(BATCH_ID))
-        return (rows.groupBy(*self.keys).agg(latest.alias("_v"))
-                .select(*self.keys, *[F.col("_v").getField(c).alias(c) for c in values])
-                .select(*columns))
+        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, *[F.col("_v").getField(c).alias(c) for c in values])
 
     def compact(self, spark: SparkSession, columns: list[str]) -> int | None:
         """Write the current table as a snapshot covering every written
@@ -77,3 +79,21 @@ class KeyedTableSink:
         table.write.mode("overwrite").parquet(version)
         snapshots.record(int(last), version)
         return int(last)
+
+
+class SummedTableSink(KeyedTableSink):
+    """foreachBatch writer of counts that add up over micro-batches.
+
+    ``summarise`` turns a micro-batch of rows into counts per key.  The stream
+    keeps no state of its own, so a row counts however late it comes.
+    """
+
+    def __init__(self, path: str, keys: list[str], schema, summarise: Callable[[DataFrame], DataFrame]):
+        super().__init__(path, keys, schema)
+        self.summarise = summarise
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        super().__call__(self.summarise(rows), batch_id)
+
+    def _merged(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])

@@ -59,7 +59,10 @@ def test_stats_and_dedup_resume(spark, tmp_path):
 
 
 def test_hourly_counts_late_lines(spark, tmp_path):
+    """One of the first lines is dated 2100, and others come weeks late; all count."""
     rows = _rows()
+    rows[2:2] = [(50, 1, 3, 1, 4_102_444_800, "ios", "c", "v1", None)]
+    rows.append((51, 2, 3, 1, 1_000_000 - 30 * 86400, "ios", "c", "v1", None))
     land, run = str(tmp_path / "land"), str(tmp_path / "run")
     _land(spark, land, rows, 0)
     got = jobs.hourly_requests_stream(_read(spark, land), f"{run}/c", f"{run}/t")
