@@ -9,11 +9,17 @@ element that holds most of the clustered text is the content, or the article
 around it.  All its lines belong to the text, but for parts whose markup names
 them as menus, adverts, comments and the like.  Without an article around it,
 clustered text beside the content belongs to it as well.
+
+Site themes give such names to wrappers of the whole page, too, and older web
+frameworks put it into a form.  So a part only counts as one if the page has an
+article outside of it, or text enough.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,8 +35,10 @@ ul""".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of the article.
-DROPPED = set("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select
-style svg template textarea title video""".split())
+DROPPED = set("""audio button canvas datalist head iframe noscript object script select style svg template textarea title
+video""".split())
+#: Parts of a page beside the article.
+BESIDE = set("aside dialog footer form menu nav".split())
 #: Roles for the same.
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Names that sites give such parts in class and id.
@@ -52,65 +60,73 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
               "th": {"td", "th", "tr"}, "option": {"option"}, "p": BLOCKS - {"body", "html"}}
 
 
-class Line:
-    """A block of text, its number of tags, and the elements around it."""
-
-    __slots__ = ("text", "tags", "inside")
+@dataclass(slots=True)
+class Element:
+    """An open or closed element: ``part`` is the innermost named part it lies in (0 for none)."""
 
-    def __init__(self, text: str, tags: int, inside: tuple[int, ...]):
-        self.text, self.tags, self.inside = text, tags, inside
+    name: str
+    parent: int
+    part: int
+    dropped: bool
+    in_article: bool
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines of text outside of dropped parts."""
+    """Collects a page's lines of text as ``(text, number of tags, innermost element)``.
+
+    Elements are numbered as they open, from 1; number 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, dropped
-        self.names: dict[int, str] = {}
-        self.wrappers: set[int] = set()  # elements around one article
+        self.lines: list[tuple[str, int, int]] = []
+        self.elements = [Element("", 0, 0, False, False)]
+        self.open = [0]
+        self.open_names: Counter[str] = Counter()
         self.words: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.words).split()):
-            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append((text, self.tags, self.open[-1]))
         self.words, self.tags = [], 0
 
-    def dropped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED:
+    def _named_part(self, tag: str, found: dict[str, str | None], in_article: bool) -> bool:
+        if tag in BESIDE:
             return True
-        in_article = any(number in self.wrappers for _, number, _ in self.open)
         if tag == "header":
             return not in_article  # an article's own header holds its title
         if tag in ("html", "body", "main", "h1"):
             return False
-        found = dict(attributes)
-        if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style") or ""):
-            return True
         if (found.get("role") or "").lower() in DROPPED_ROLES:
             return True
         names = f"{found.get('class') or ''} {found.get('id') or ''}".split()
         names = [name for name in names if not _SUBJECT.fullmatch(name)]
         return any(_PART.fullmatch(name) or name.lower() == "header" and not in_article for name in names)
 
+    def _close(self, at: int) -> None:
+        self.open_names.subtract(self.elements[number].name for number in self.open[at:])
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
-        while self.open and tag in _CLOSED_BY.get(self.open[-1][0], ()):
-            self.open.pop()
+        while tag in _CLOSED_BY.get(self.elements[self.open[-1]].name, ()):
+            self._close(len(self.open) - 1)
         self.tags += 1
         if tag in VOID:
             self.words.append(" " * (tag == "br"))
             return
         if tag in ("td", "th"):
             self.words.append(" ")
-        number = len(self.names)
-        self.names[number] = tag
-        if tag in ("article", "main") or any(k in ("class", "id") and any(map(_ARTICLE.fullmatch, (v or "").split())) for k, v in attrs):
-            self.wrappers.add(number)
-        self.open.append((tag, number, bool(self.open) and self.open[-1][2] or self.dropped(tag, attrs)))
+        number, outer, found = len(self.elements), self.elements[self.open[-1]], dict(attrs)
+        hidden = tag not in ("html", "body", "main", "h1") and (
+            "hidden" in found or found.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", found.get("style") or "")))
+        wraps = tag in ("article", "main") or any(k in ("class", "id") and any(map(_ARTICLE.fullmatch, (v or "").split())) for k, v in attrs)
+        self.elements.append(Element(tag, self.open[-1], number if self._named_part(tag, found, outer.in_article) else outer.part,
+                                     outer.dropped or tag in DROPPED or hidden, outer.in_article or wraps))
+        self.open.append(number)
+        self.open_names[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -119,24 +135,44 @@ class PageLines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+        if not self.open_names[tag]:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            name = self.elements[self.open[at]].name
+            if name == tag:
+                self._close(at)
                 return
-            if self.open[at][0] in ("article", "main", "body", "table") and tag not in BLOCKS:
+            if name in ("article", "main", "body", "table") and tag not in BLOCKS:
                 return  # a stray end tag closes nothing outside
 
     def parse_comment(self, i: int, report: bool = True) -> int:
         """The end of the comment at ``i``; an open one lasts to the end of the page."""
-        if any(name in ("textarea", "title") for name, *_ in self.open):
+        if self.open_names["textarea"] or self.open_names["title"]:
             return i + 4  # only text there
         found = _COMMENT.match(self.rawdata, i)
         return found.end() if found else len(self.rawdata)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.elements[self.open[-1]].dropped:
             self.words.append(data)
 
+    def article_lines(self, share: float) -> list[tuple[str, int, int]]:
+        """The lines outside of named parts.
+
+        A part with at least ``share`` of the text that isn't in other parts
+        is the page's wrapper, unless there is an article outside of it.
+        """
+        sizes: Counter[int] = Counter()
+        for text, _, element in self.lines:
+            sizes[self.elements[element].part] += len(text)
+        wrappers = {0}
+        if not any(self.elements[e].in_article and not self.elements[e].part for _, _, e in self.lines):
+            part, size = max(sizes.items(), key=lambda item: item[1], default=(0, 0))
+            while part and size >= share * (size + sizes[0]):
+                wrappers.add(part)
+                part = self.elements[self.elements[part].parent].part
+        return [line for line in self.lines if self.elements[line[2]].part in wrappers]
+
 
 def smooth(values: np.ndarray, width: float) -> np.ndarray:
     """Gaussian average along ``values``; the ends weigh only what is there."""
@@ -166,33 +202,36 @@ def main_text(html: str | None, width: float = 1.0, share: float = 0.8) -> str:
     page.feed(_without_open_end(html))
     page.close()
     page.end_line()
-    lines = page.lines
+    lines, elements = page.article_lines(share), page.elements
     if not lines:
         return ""
-    sizes = np.array([len(line.text) for line in lines], float)
-    ratios = smooth(sizes / [max(1, line.tags) for line in lines], width)
+    texts, tags, places = zip(*lines)
+    sizes = np.array([len(text) for text in texts], float)
+    ratios = smooth(sizes / np.maximum(tags, 1), width)
     clustered = ratios >= min(ratios.std(), ratios.max())
-    mass: dict[int, float] = {}
-    for line, size in zip(lines, sizes * clustered, strict=True):
-        for element in line.inside:
-            mass[element] = mass.get(element, 0) + size
-    needed = share * (sizes * clustered).sum()
+    whole, mass = np.zeros((2, len(elements)))  # text in each element, and clustered text
+    np.add.at(whole, np.array(places), sizes)
+    np.add.at(mass, np.array(places), sizes * clustered)
+    for e in range(len(elements) - 1, 0, -1):
+        whole[elements[e].parent] += whole[e]
+        mass[elements[e].parent] += mass[e]
     # Elements are numbered as they open, so the last one with enough text lies innermost.
-    content = max((e for e, m in mass.items() if m >= needed and page.names[e] not in _TEXT_LEVEL), default=None)
+    enough = np.nonzero(mass >= share * (sizes * clustered).sum())[0].tolist()
+    content = next((e for e in reversed(enough) if e and elements[e].name not in _TEXT_LEVEL), None)
     if content is None:
-        return "\n\n".join(line.text for line in lines)
-    inside = next(line.inside for line in lines if content in line.inside)
-    around = inside[:inside.index(content) + 1]
-    article = next((e for e in around if page.names[e] in ("article", "main")), None)
-    if article is not None:
-        return "\n\n".join(line.text for line in lines if article in line.inside)
-    # No markup says where the text ends, so clustered blocks beside the content belong to it, such as an introduction.
-    whole: dict[int, float] = {}
-    for line, size in zip(lines, sizes, strict=True):
-        for element in line.inside:
-            whole[element] = whole.get(element, 0) + size
-    kept = {content} | {e for e, m in mass.items() if 2 * m > whole[e] and e not in around}
-    return "\n\n".join(line.text for line, near in zip(lines, clustered, strict=True) if near or not kept.isdisjoint(line.inside))
+        return "\n\n".join(texts)
+    around, at = [content], content
+    while at := elements[at].parent:
+        around.append(at)
+    articles = [e for e in around if elements[e].name in ("article", "main")]
+    if articles:
+        kept, clustered = {articles[-1]}, np.zeros(len(lines), bool)
+    else:  # no markup says where the text ends, so clustered blocks beside the content belong to it, such as an introduction
+        kept = {content} | set(np.nonzero(2 * mass > whole)[0].tolist()) - {0, *around[1:]}
+    within = [False] * len(elements)
+    for e in range(1, len(elements)):
+        within[e] = e in kept or within[elements[e].parent]
+    return "\n\n".join(text for text, near, place in zip(texts, clustered, places, strict=True) if near or within[place])
 
 
 #: Elements inside a text, which are never the whole content.

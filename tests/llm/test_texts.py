@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from datetime import date
 
 from riskweave.llm import chat, main_text, pseudonyms
@@ -75,6 +76,24 @@ def test_main_text(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+def test_wrappers_with_names_of_parts_are_kept():
+    """Made-up pages inside of elements that are named like menus and sidebars, or in a form."""
+    story, aside = f"<p>{SENTENCE}</p>" * 3, f"<div class=sidebar><p>Beside. {SENTENCE}</p></div>"
+    for wrapper in ("<div class=content-sidebar-wrap>", "<div class=sidebar-right>", "<div class=menu-open>", "<form action=/>",
+                    "<div class=elementor-widget-wrap><form>"):
+        for page in (f"<body>{wrapper}<article>{story}</article>{aside}", f"<body><p>Mills</p>{wrapper}{story}{aside}"):
+            assert main_text.main_text(page).count(SENTENCE) == 3, page
+            assert "Beside" not in main_text.main_text(page)
+    comments = f"<section id=comments><article>{story * 9}</article></section>"
+    assert main_text.main_text(f"<article>{story}</article>{comments}").count(SENTENCE) == 3
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text.main_text("<div>word " * 60_000 + "</i></b>" * 60_000).count("word") == 60_000
+    assert time.process_time() - start < 30
+
+
 #: A made-up sentence, long enough for prose.
 SENTENCE = "The old mill by the river has ground the corn of three villages for longer than anyone there can remember."
 
