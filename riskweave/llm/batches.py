@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def map_batches(df: DataFrame, schema: str, convert: Callable[[dict[str, list]], dict[str, list]]) -> DataFrame:
+def map_batches(df: DataFrame, schema: str | StructType, convert: Callable[[dict[str, list]], dict[str, list]]) -> DataFrame:
     """``df`` with each batch of rows turned into another by ``convert``.
 
     ``convert`` gets and returns columns as lists by name, so nulls and large
@@ -24,10 +24,10 @@ def map_batches(df: DataFrame, schema: str, convert: Callable[[dict[str, list]],
     return map_partitions(df, schema, each)
 
 
-def map_partitions(df: DataFrame, schema: str,
+def map_partitions(df: DataFrame, schema: str | StructType,
                    convert: Callable[[Iterator[dict[str, list]]], Iterable[dict[str, list]]]) -> DataFrame:
     """As :func:`map_batches`, for functions that carry state through a partition."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

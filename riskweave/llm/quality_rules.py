@@ -17,6 +17,7 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskweave.llm.batches import map_batches
 
@@ -26,13 +27,14 @@ WINDOW = 8  # words
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 #: Measures that are limited, the least distance from median to limit, and the
-#: measure's greatest value.  Without a least distance, sources of uniform text
-#: would lose ordinary documents.  One symbol in ten words is what common rules
-#: for web text allow.
+#: measure's greatest value.  The least distance only counts where three quarters
+#: of a source agree, as in sources without any symbols: there the quartiles say
+#: nothing about ordinary documents.  One symbol in ten words is what common
+#: rules for web text allow.
 MEASURES = {
     "symbols_per_word": ("n_symbols / n_words", 0.1, math.inf),
     "repeated_line_share": ("n_dup_lines / n_lines", 0.4, 1.0),
-    "word_length": ("word_chars / n_words", 4.0, math.inf),
+    "word_length": ("word_chars / n_words", 0.5, math.inf),
 }
 
 
@@ -71,8 +73,8 @@ def measure(docs: DataFrame) -> DataFrame:
         counts = [dict(zip(COUNTS, measure_text(text), strict=True)) for text in columns["text"]]
         return columns | {"_counts": counts}
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return map_batches(docs, f"{schema}, _counts struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>", convert)
+    counted = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
+    return map_batches(docs, T.StructType([*docs.schema.fields, T.StructField("_counts", counted)]), convert)
 
 
 def base_failed() -> Column:
@@ -80,12 +82,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def limits(measured: DataFrame, width: float = 7.0, least: int = 100) -> DataFrame:
+def limits(measured: DataFrame, width: float = 12.0, least: int = 100) -> DataFrame:
     """Upper limit of each measure by ``lang`` and ``source``.
 
     A limit lies ``width`` times as far above the median as the upper quartile.
-    With 7, about one in 850,000 values of a normal distribution is above it.
-    It stays below a measure's greatest value, half way from the median at most.
+    With 12, that is eight standard deviations of a normal distribution, which
+    leaves room for the long tails of short texts.  It stays below a measure's greatest value, half way from the median at most.
 
     ``measured`` has ``lang, source`` and the columns of ``COUNTS``.  Only
     documents that pass the fixed rules count.  Groups with fewer than
@@ -131,7 +133,7 @@ def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
             .drop("_for_lang", "_for_source", "_limits"))
 
 
-def keep_good(docs: DataFrame, width: float = 7.0, least: int = 100) -> DataFrame:
+def keep_good(docs: DataFrame, width: float = 12.0, least: int = 100) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns.
 
     Texts are measured twice, once for the limits and once for the verdict:

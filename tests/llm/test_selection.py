@@ -53,6 +53,22 @@ def test_verdicts_agree_with_labels(spark, data_root):
     assert share[0] < 0.1 and share[1] > 0.95
 
 
+def test_word_lengths_are_limited_by_source(spark, data_root):
+    """Each source's own spread decides, also where it is small."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("lang", "source", "text")
+    measured = quality_rules.measure(docs).select("lang", "source", "_counts.*").cache()
+    found = {row._for_source: row._limits.word_length for row in quality_rules.limits(measured).where("_for_lang = 'en'").collect()}
+    medians = measured.where("lang = 'en'").groupBy("source").agg(F.expr("median(word_chars / n_words)").alias("m")).collect()
+    assert len(set(found.values())) > len(found) / 2
+    assert all(found[row.source] > row.m + 0.51 for row in medians)  # beyond the least distance
+
+
+def test_unusual_column_names(spark):
+    docs = spark.createDataFrame([(prose(k), "en", "a", k, k) for k in range(30)],
+                                 "text string, lang string, source string, `page-url` long, n_words long")
+    assert sorted(quality_rules.keep_good(docs).collect()) == sorted(docs.collect())
+
+
 def test_odd_rows(odd_documents, no_documents):
     kept = quality_rules.keep_good(odd_documents)
     assert kept.schema.names == odd_documents.schema.names
