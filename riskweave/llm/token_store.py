@@ -9,7 +9,7 @@ the block's range of ids and unpacks only its own bytes.
 The folder holds two Parquet tables.  ``dictionary`` has the dictionary, its
 hash and the byte width of an id.  ``blocks`` has, for each block, its
 ``part`` and ``block`` number, which together follow the order of
-``doc_id``, the dictionary's hash, the joined frames, and for each document
+``doc_id``, its lowest and highest id, the dictionary's hash, the joined frames, and for each document
 its id, the end of its frame, its number of ids and the ids before it in the
 part.
 """
@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 from riskweave.llm.batches import map_partitions
 from riskweave.llm.tokens import ID, text_encoder
 
-BLOCKS = ("part int, block int, dictionary_sha256 string, frames binary, doc_ids array<long>, ends array<long>, "
+BLOCKS = ("part int, block int, first_id long, last_id long, dictionary_sha256 string, frames binary, doc_ids array<long>, ends array<long>, "
           "n_tokens array<long>, before array<long>")
 LEVEL = 3
 
@@ -83,7 +83,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 2,
 
         def block() -> dict[str, list]:
             doc_ids, ends, n_tokens, starts = map(list, zip(*index))
-            return {"part": [part], "block": [number], "dictionary_sha256": [digest], "frames": [b"".join(frames)],
+            known = [doc_id for doc_id in doc_ids if doc_id is not None]
+            return {"part": [part], "block": [number], "first_id": [min(known, default=None)],
+                    "last_id": [max(known, default=None)], "dictionary_sha256": [digest], "frames": [b"".join(frames)],
                     "doc_ids": [doc_ids], "ends": [ends], "n_tokens": [n_tokens], "before": [starts]}
 
         for columns in batches:
@@ -125,10 +127,15 @@ class FrameReader:
             yield (_unpack(reader.decompress(frames[a:b]), self.width) for a, b in zip([0, *ends], ends))
 
 
+def blocks_around(spark: SparkSession, folder: str, doc_id: int) -> DataFrame:
+    """The blocks whose range of ids holds ``doc_id``; the files of others are skipped by their statistics."""
+    return spark.read.parquet(f"{folder}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+
+
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray | None:
     """The ids of one document; reads its block and unpacks its frame alone."""
     at = F.array_position("doc_ids", F.lit(doc_id).cast("long")).cast("int")
-    row = (spark.read.parquet(f"{folder}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
+    row = (blocks_around(spark, folder, doc_id).where(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
            .select("dictionary_sha256", F.element_at("ends", at).alias("end"),
                    F.when(at > 1, F.element_at("ends", F.greatest(at - 1, F.lit(1)))).otherwise(0).alias("start"), "frames")
            .selectExpr("dictionary_sha256", "substring(frames, int(start) + 1, int(end - start)) AS frame").first())

@@ -76,6 +76,8 @@ def test_stored_tokens_read_back(spark, odd_documents, no_documents, vocabulary)
             assert token_store.read_document(spark, folder, row.doc_id).tolist() == ids
     assert sorted(map(tuple, token_store.read_index(spark, folder).collect())) == expected
     assert token_store.read_document(spark, folder, 999) is None
+    around = token_store.blocks_around(spark, folder, 8)
+    assert 0 < around.count() < spark.read.parquet(f"{folder}/blocks").count()
 
     everything, nothing = job_folder(spark, "tokens"), job_folder(spark, "tokens")
     token_store.write_tokens(odd_documents, vocabulary, everything)
