@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.config import LABEL, EmbeddingSettings
-from riskweave.operators import embeddings, encoding, features, sequences
+from riskweave.config import CATEGORY_COLUMNS, LABEL, MEASURES, EmbeddingSettings
+from riskweave.operators import embeddings, encoding, features, quality, screening, sequences
 from riskweave.operators.population import POPULATION_KEY
 from riskweave.sources.tables import load
 
@@ -93,3 +93,16 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One wide feature row per population row."""
     return features.feature_table(load(spark, root, "account_requests"), load(spark, root, "account_profiles"),
                                   load(spark, root, "score_list"), load(spark, root, "target_vectors"))
+
+
+def feature_screen(spark: SparkSession, root: str) -> DataFrame:
+    """How well each single feature separates risky from normal labelled population rows."""
+    people = _categorised(spark, root)
+    timing = sequences.request_time_features(load(spark, root, "account_requests")).withColumnRenamed("request_user", "user")
+    known = people.columns
+    wide = quality.measure_crosses(people)
+    numbers = [*MEASURES, "user_register_time", "user_least_login_time", *[c for c in wide.columns if c not in known]]
+    wide = wide.join(timing, "user", "left")
+    numbers += features.TIME_FEATURES
+    counts = screening.value_counts(wide, numbers).unionByName(screening.frequency_counts(people))
+    return screening.separation(counts, [*numbers, *[f"{c}_freq" for c in CATEGORY_COLUMNS]])
