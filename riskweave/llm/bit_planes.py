@@ -10,7 +10,7 @@ than the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -87,13 +87,14 @@ def link(codes: Sequence[str], radius: int) -> Iterator[tuple[str, str]]:
             yield codes[first], codes[first]
 
 
-def bucket_links(placed: DataFrame, radius: int, full: int = 2048) -> DataFrame:
+def bucket_links(placed: DataFrame, radius: int, full: int = 2048,
+                 link: Callable[[Sequence[str], int], Iterable[tuple[str, str]]] = link) -> DataFrame:
     """``code`` and ``link``: fingerprints with a ``link`` in common are connected.
 
     ``placed`` has ``code``, distinct in each bucket, and the bucket, ``choice``
     and ``key``.  A bucket with more than ``full`` fingerprints is dealt into
     sets of about half that size, and every two sets meet in a task of their own, so
-    no bucket is too large and no pair is missed.
+    no bucket is too large and no pair is missed.  ``link`` searches one set.
     """
     spark = placed.sparkSession
     # The large buckets are few.  As a table their size is known, so Spark can join them without moving the fingerprints.

@@ -18,14 +18,14 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.batches import map_batches
-from riskweave.llm.bit_planes import bucket_links
+from riskweave.llm.bit_planes import bucket_links, link
 from riskweave.operators.graph import components
 from riskweave.session import checkpoint_root
 
@@ -128,6 +128,28 @@ def bands_for(count: int, least: float, found: float = 0.9999, full: int = 512)
     return math.ceil(math.log(1 - found) / math.log(1 - agree)), digits
 
 
+def link_near(codes: Sequence[str], radius: int) -> Iterator[tuple[str, str]]:
+    """As :func:`~riskweave.llm.bit_planes.link`, for buckets that mostly hold no near pair.
+
+    Fingerprints without a near one are found by comparing machine words and left out first.
+    """
+    if len(codes) < 2:
+        return
+    words = np.frombuffer(bytes.fromhex("".join(codes)), np.uint64).reshape(len(codes), -1).T.copy()
+    rows = max(1, (1 << 18) // len(codes))
+    for start in range(0, len(codes), rows):
+        apart = np.zeros((min(rows, len(codes) - start), len(codes)), np.uint16)
+        for word in words:
+            apart += np.bitwise_count(word[start:start + rows, None] ^ word)
+        if np.count_nonzero(apart <= radius) > len(apart):  # each is near itself
+            break
+    else:
+        return
+    paired = [np.count_nonzero(sum(np.bitwise_count(word ^ own).astype(np.uint16) for word, own in zip(words, code)) <= radius) > 1
+              for code in words.T]
+    yield from link([code for code, near in zip(codes, paired) if near], radius)
+
+
 def near_groups(prints: DataFrame, least: float = 0.8, seed: int = 1) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` that links of likeness ``least`` reach.
 
@@ -144,7 +166,7 @@ def near_groups(prints: DataFrame, least: float = 0.8, seed: int = 1) -> DataFra
                      F.concat(*[F.substring("code", at + 1, 1) for at in draw.sample(range(BITS // 4), digits)]).alias("key"))
             for band in range(bands)]
     placed = distinct.select("code", F.explode(F.array(*keys)).alias("_at")).select("code", "_at.*")
-    labels = components(bucket_links(placed, int((1 - least) * BITS / 2)), "code", "link")
+    labels = components(bucket_links(placed, int((1 - least) * BITS / 2), link=link_near), "code", "link")
     reached = distinct.join(labels, "code", "left").withColumn("_label", F.coalesce("label", "code"))
     smallest = reached.groupBy("_label").agg(F.min("_first").alias("group_id"))
     return prints.join(reached.join(smallest, "_label").select(F.col("code").alias("fingerprint"), "group_id"), "fingerprint").select(

@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from riskweave.llm import edit_fingerprints, simhash
-from riskweave.llm.bit_planes import BitPlanes
+from riskweave.llm.bit_planes import BitPlanes, link
 from tests.llm.conftest import prose
 
 
@@ -101,3 +101,11 @@ def test_near_edits_are_grouped(spark, odd_documents, no_documents):
     assert found[9] == 9 and found[4] == found[5] == 4
     assert edit_fingerprints.near_groups(edit_fingerprints.add_fingerprints(
         no_documents.select("doc_id", "text"), {"text": "fingerprint"})).count() == 0
+
+
+def test_leaving_out_single_fingerprints_changes_no_links():
+    draw = random.Random(3)
+    for size in (1, 2, 40, 700):
+        codes = {f"{draw.getrandbits(256):064x}" for _ in range(size)}
+        codes |= {f"{int(code, 16) ^ 1 << draw.randrange(256) ^ 1 << draw.randrange(256):064x}" for code in sorted(codes)[::7] if size > 2}
+        assert sorted(edit_fingerprints.link_near(sorted(codes), 25)) == sorted(link(sorted(codes), 25))
