@@ -19,6 +19,23 @@ def test_sentences_keep_every_context(spark):
     assert found == sorted([["1"], list("123123"), list("231231"), list("31")])
 
 
+def test_lines_of_a_common_token_stay_spread(spark, monkeypatch):
+    """Target 7 has most lines, 8 is in the vocabulary too, and 9 is too rare."""
+    monkeypatch.setattr(embeddings, "COMMON", 1)
+    targets = [7] * 40 + [8] * 5 + [9]
+    rows = [(k, k % 3, target) for k, target in enumerate(targets)]
+    requests = spark.createDataFrame(rows, "row_seq long, request_user long, request_target long").repartition(4, "row_seq")
+    known = embeddings.known_rows(requests).withColumn("task", F.spark_partition_id())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = known.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(row.row_seq for row in found) == list(range(45))
+    assert len({row.task for row in found if row.token == "7"}) == 4
+
+
 def test_mean_pool_skips_unknown_tokens(spark):
     vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 3.0])], "token string, vector array<double>")
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (1, "?"), (2, "?")], "request_user long, token string")
